@@ -1,6 +1,7 @@
 """Reference SQL for the queries, as DuckDB text over views named like the tables.
 
-Each ``<query>.sql`` file states what one query returns. A file may use the
+Each ``<query>.sql`` file states what one query returns; files starting with
+an underscore hold shared steps that are not queries themselves. A file may use the
 results of other queries as if they were tables; its first line then reads
 ``-- uses: a, b``, and :func:`compose` inlines those queries as CTEs.
 """
@@ -36,7 +37,9 @@ def compose(name: str) -> str:
     visit(name)
     ctes = [f"{n} AS (\n{_body(n)}\n)" for n in order[:-1]]
     body = _body(name)
-    return ("WITH " + ",\n".join(ctes) + "\n" + body) if ctes else body
+    if not ctes:
+        return body
+    return "WITH " + ",\n".join(ctes) + "\nSELECT * FROM (\n" + body + "\n)"
 
 
 def _body(name: str) -> str:
@@ -46,4 +49,5 @@ def _body(name: str) -> str:
 
 def oracle_queries() -> dict[str, str]:
     """Every query that has a SQL file, composed to stand alone."""
-    return {p.stem: compose(p.stem) for p in sorted(HERE.glob("*.sql"))}
+    return {p.stem: compose(p.stem) for p in sorted(HERE.glob("*.sql"))
+            if not p.stem.startswith("_")}
