@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadlens.functions.columns import (MICROS, ceil_to_grid, label, label_key,
-                                        micros)
+                                        labels_from_key, micros)
 
 SERIES = ["run_id", "metric", "series_key"]
 
@@ -32,6 +32,14 @@ def _us(seconds: float) -> int:
     return int(round(seconds * MICROS))
 
 
+def counter_family(metric: Column) -> Column:
+    """Counter name without its ``_sum`` or ``_count`` suffix."""
+    n = F.length(metric)
+    return (F.when(metric.endswith("_sum"), metric.substr(F.lit(1), n - 4))
+            .when(metric.endswith("_count"), metric.substr(F.lit(1), n - 6))
+            .otherwise(metric))
+
+
 def with_series_key(samples: DataFrame) -> DataFrame:
     return samples.withColumn("series_key", label_key("labels"))
 
@@ -49,12 +57,11 @@ def dedupe_series_samples(samples: DataFrame, drop_nan: bool = False,
     s = samples.filter(F.col("value").isNotNull())
     if drop_nan:
         s = s.filter(~F.isnan("value"))
-    s = with_series_key(s).select("run_id", "metric", "series_key", "labels", "ts", "value")
-    s = s.withColumn("family", F.regexp_replace("metric", "_(sum|count)$", "") if by_family
-                     else F.col("metric"))
+    s = with_series_key(s).select("run_id", "metric", "series_key", "ts", "value")
+    s = s.withColumn("family", counter_family(F.col("metric")) if by_family else F.col("metric"))
     s = s.repartition(F.col("run_id"), F.col("family"), F.col("series_key"))
     return (s.groupBy("run_id", "family", "metric", "series_key", "ts")
-            .agg(F.max("value").alias("value"), F.first("labels").alias("labels")))
+            .agg(F.max("value").alias("value")))
 
 
 def explode_to_ticks(df: DataFrame, ts_col: str = "ts", range_s: float = 30.0,
@@ -109,8 +116,7 @@ def counter_increase(samples: DataFrame, range_s: float = 30.0, every_s: float =
                 F.min_by("value", "_ts_us").alias("first_value"),
                 F.min_by("_cum", "_ts_us").alias("first_cum"),
                 F.max_by("_cum", "_ts_us").alias("last_cum"),
-                F.count_if(F.isnan("value")).alias("n_nan"),
-                F.first("labels").alias("labels"))
+                F.count_if(F.isnan("value")).alias("n_nan"))
            .filter(F.col("n_samples") >= 2))
     return _extrapolate(agg, _us(range_s))
 
@@ -131,7 +137,8 @@ def _extrapolate(agg: DataFrame, range_us: int) -> DataFrame:
                          .otherwise(F.col("_head")))
     increase = (F.col("raw_increase") * (F.col("_span") + F.col("_head") + F.col("_tail"))
                 / F.col("_span"))
-    return out.select("run_id", "family", "metric", "series_key", "labels",
+    return out.select("run_id", "family", "metric", "series_key",
+                      labels_from_key("series_key").alias("labels"),
                       F.timestamp_micros("t_us").alias("t"), "n_samples", "raw_increase",
                       F.when(F.col("n_nan") > 0, nan).otherwise(increase).alias("increase"))
 
@@ -162,9 +169,9 @@ def request_time_ratio(samples: DataFrame, families=(DOWNSTREAM, UPSTREAM),
               .agg(F.count_if(is_sum).alias("_n_sum"),
                    F.count_if(~is_sum).alias("_n_count"),
                    F.max(F.when(is_sum, F.col("increase"))).alias("_sum"),
-                   F.max(F.when(~is_sum, F.col("increase"))).alias("_count"),
-                   F.first("labels").alias("labels"))
-              .filter((F.col("_n_sum") > 0) & (F.col("_n_count") > 0)))
+                   F.max(F.when(~is_sum, F.col("increase"))).alias("_count"))
+              .filter((F.col("_n_sum") > 0) & (F.col("_n_count") > 0))
+              .withColumn("labels", labels_from_key("series_key")))
     undefined = (F.isnan("_sum") | F.isnan("_count") | (F.col("_count") == 0))
     return paired.select("run_id", "family", "labels", "series_key", "t",
                          F.when(undefined, None).otherwise(F.col("_sum") / F.col("_count"))
@@ -226,9 +233,9 @@ def gauge_avg_over_time(samples: DataFrame, metric: str = GPU_METRIC, range_s: f
     s = dedupe_series_samples(samples.filter(F.col("metric") == metric))
     ticks = explode_to_ticks(s, range_s=range_s, every_s=every_s)
     return (ticks.groupBy("run_id", "family", "metric", "series_key", "t_us")
-            .agg(F.count("*").alias("n_samples"), F.avg("value").alias("avg_value"),
-                 F.first("labels").alias("labels"))
-            .select("run_id", "metric", "series_key", "labels",
+            .agg(F.count("*").alias("n_samples"), F.avg("value").alias("avg_value"))
+            .select("run_id", "metric", "series_key",
+                    labels_from_key("series_key").alias("labels"),
                     F.timestamp_micros("t_us").alias("t"), "n_samples", "avg_value"))
 
 
@@ -247,21 +254,41 @@ def gpu_utilization(by_label: DataFrame) -> DataFrame:
                  F.avg(F.when(keep, F.col("gpu_value"))).alias("gpu_util")))
 
 
-def live_signals(samples: DataFrame, release: str = "infer-fleet", prefix: str = "ingress_grpc",
-                 gpu_metric: str = GPU_METRIC, range_s: float = 30.0,
-                 every_s: float = 5.0) -> DataFrame:
+def proxy_signals(pod_times: DataFrame) -> DataFrame:
+    """Total latency and proxy overhead per (run_id, t) in one aggregation.
+
+    Same results as :func:`total_latency_signal` and :func:`proxy_overhead`,
+    but both come from one pass over the per-pod rows, so the proxy counters
+    are windowed once. ``total_latency`` rows exist where a downstream pod
+    row exists, ``envoy_overhead`` rows where a pod has both families; the
+    flags ``has_total`` and ``has_overhead`` say which.
+    """
+    is_down = F.col("family") == DOWNSTREAM
+    is_up = F.col("family") == UPSTREAM
+    per_pod = (pod_times.groupBy("run_id", "t", "pod")
+               .agg(F.count_if(is_down).alias("_nd"), F.count_if(is_up).alias("_nu"),
+                    F.max(F.when(is_down, F.col("pod_ms"))).alias("_d"),
+                    F.max(F.when(is_up, F.col("pod_ms"))).alias("_u")))
+    down_ok = (F.col("_nd") > 0) & F.col("_d").isNotNull() & (F.col("_d") != 0)
+    both = (F.col("_nd") > 0) & (F.col("_nu") > 0)
+    diff = F.col("_d") - F.col("_u")
+    diff_ok = both & diff.isNotNull() & (diff != 0)
+    return (per_pod.groupBy("run_id", "t")
+            .agg(F.max(F.col("_nd") > 0).alias("has_total"),
+                 F.count_if(down_ok).alias("n_total_pods"),
+                 F.sum(F.when(down_ok, F.col("_d"))).alias("total_latency"),
+                 F.max(both).alias("has_overhead"),
+                 F.count_if(diff_ok).alias("n_overhead_pods"),
+                 F.sum(F.when(diff_ok, diff)).alias("envoy_overhead")))
+
+
+def live_signals(pod_times: DataFrame, gpu: DataFrame) -> DataFrame:
     """Total latency, proxy overhead and GPU utilization per (run_id, t).
 
-    The proxy counters are windowed once and feed both latency signals.
     One row per (run_id, t) where any of the three has a row.
     """
-    pods = pod_request_time(samples, release, prefix, range_s, every_s)
-    total = total_latency_signal(pods).select("run_id", "t", "total_latency")
-    over = proxy_overhead(pods).select("run_id", "t", "envoy_overhead")
-    gpu = gpu_utilization(gpu_by_label(gauge_avg_over_time(samples, gpu_metric, range_s, every_s)))
-    gpu = gpu.select("run_id", "t", "gpu_util")
-    return (total.join(over, ["run_id", "t"], "full")
-            .join(gpu, ["run_id", "t"], "full")
+    proxy = proxy_signals(pod_times).select("run_id", "t", "total_latency", "envoy_overhead")
+    return (proxy.join(gpu.select("run_id", "t", "gpu_util"), ["run_id", "t"], "full")
             .select("run_id", "t", "total_latency", "envoy_overhead", "gpu_util"))
 
 
@@ -292,14 +319,15 @@ def counter_resets(samples: DataFrame) -> DataFrame:
     s = (s.withColumn("prev_ts", F.lag("ts").over(order))
          .withColumn("prev_value", F.lag("value").over(order)))
     return (s.filter(F.col("value") < F.col("prev_value"))
-            .select("run_id", "metric", "labels", "ts", "prev_ts", "prev_value", "value"))
+            .select("run_id", "metric", labels_from_key("series_key").alias("labels"), "ts",
+                    "prev_ts", "prev_value", "value"))
 
 
 def scrape_gaps(samples: DataFrame, max_gap_s: float = 30.0) -> DataFrame:
     """Stretches longer than ``max_gap_s`` between consecutive scrapes of a series."""
-    s = with_series_key(samples).select("run_id", "metric", "series_key", "labels", "ts")
+    s = with_series_key(samples).select("run_id", "metric", "series_key", "ts")
     s = s.repartition(*[F.col(c) for c in SERIES])
-    s = s.groupBy(*SERIES, "ts").agg(F.first("labels").alias("labels"))
+    s = s.groupBy(*SERIES, "ts").agg(labels_from_key(F.first("series_key")).alias("labels"))
     order = Window.partitionBy(*SERIES).orderBy("ts")
     s = s.withColumn("gap_end", F.lead("ts").over(order))
     gap_s = (micros("gap_end") - micros("ts")) / F.lit(float(MICROS))
@@ -311,7 +339,7 @@ def scrape_gaps(samples: DataFrame, max_gap_s: float = 30.0) -> DataFrame:
 
 def approx_distinct_series(samples: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimates of distinct series and distinct pods per run."""
-    series_hash = F.xxhash64(F.col("metric"), F.to_json(label_key("labels")))
+    series_hash = F.xxhash64(F.col("metric"), label_key("labels"))
     return (samples.groupBy("run_id")
             .agg(F.approx_count_distinct(series_hash, rsd).cast("double").alias("approx_series"),
                  F.approx_count_distinct(label("labels", "pod"), rsd).cast("double")

@@ -102,11 +102,7 @@ class Workload:
 
     @cached_property
     def signals(self) -> DataFrame:
-        total = self.total_latency.select("run_id", "t", "total_latency")
-        over = self.overhead.select("run_id", "t", "envoy_overhead")
-        gpu = self.gpu.select("run_id", "t", "gpu_util")
-        return (total.join(over, ["run_id", "t"], "full").join(gpu, ["run_id", "t"], "full")
-                .select("run_id", "t", "total_latency", "envoy_overhead", "gpu_util"))
+        return S.live_signals(self.pod_times, self.gpu)
 
     # ---------------------------------------------------------- live
 

@@ -25,6 +25,10 @@ def build_session(master: str = "local[*]", app: str = "loadlens",
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    # Windowed series work is compute-heavy per shuffled byte (each sample
+    # serves six windows), so AQE must not merge small shuffles into a few
+    # large tasks: keep partitions down to 256 KiB when coalescing.
+    conf.setdefault("spark.sql.adaptive.coalescePartitions.minPartitionSize", "256k")
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

@@ -10,25 +10,48 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = (
-    "experiment_plans", "step_log", "client_logs", "metric_samples",
-    "metric_responses", "pod_status", "job_status", "deployment_status",
-    "archive_lines", "sequence_labels",
-)
+# Declared schemas: reads never infer them from file footers on the driver,
+# and a file with a drifting schema fails loudly instead of silently.
+SCHEMAS = {
+    "experiment_plans": "run_id string, sequence string, repetitions int, start_rep int, "
+                        "steps array<struct<mode:string, n_clients:int, n_servers:int, "
+                        "request_count:int, restart_servers:boolean>>",
+    "step_log": "run_id string, sequence string, repetition int, step_idx int, "
+                "job_name string, started_at timestamp",
+    "client_logs": "log_id bigint, run_id string, sequence string, repetition int, "
+                   "step_idx int, job_name string, pod_name string, collected_at timestamp, "
+                   "log_text string",
+    "metric_samples": "run_id string, metric string, instance string, "
+                      "labels map<string,string>, ts timestamp, value double",
+    "metric_responses": "run_id string, query string, eval_ts timestamp, http_status int, "
+                        "body string",
+    "pod_status": "run_id string, ts timestamp, pod_name string, labels map<string,string>, "
+                  "phase string",
+    "job_status": "run_id string, job_name string, ts timestamp, active int, succeeded int, "
+                  "failed int",
+    "deployment_status": "run_id string, deployment string, ts timestamp, replicas int, "
+                         "available_replicas int",
+    "archive_lines": "path string, line_no int, line string",
+    "sequence_labels": "sequence string, label string",
+}
+TABLES = tuple(SCHEMAS)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 class Tables:
-    """Lazy accessors for the tables under one root folder."""
+    """Lazy accessors for the tables under one root folder, one reader each."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._frames: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in TABLES:
-            return read_table(self.spark, self.root, name)
-        raise AttributeError(name)
+        if name.startswith("_") or name not in SCHEMAS:
+            raise AttributeError(name)
+        if name not in self._frames:
+            self._frames[name] = read_table(self.spark, self.root, name)
+        return self._frames[name]
