@@ -287,7 +287,8 @@ def live_signals(pod_times: DataFrame, gpu: DataFrame) -> DataFrame:
 
     One row per (run_id, t) where any of the three has a row.
     """
-    proxy = proxy_signals(pod_times).select("run_id", "t", "total_latency", "envoy_overhead")
+    proxy = (proxy_signals(pod_times).filter(F.col("has_total") | F.col("has_overhead"))
+             .select("run_id", "t", "total_latency", "envoy_overhead"))
     return (proxy.join(gpu.select("run_id", "t", "gpu_util"), ["run_id", "t"], "full")
             .select("run_id", "t", "total_latency", "envoy_overhead", "gpu_util"))
 

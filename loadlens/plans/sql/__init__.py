@@ -43,10 +43,33 @@ def compose(name: str) -> str:
 
 
 def _body(name: str) -> str:
-    lines = [ln for ln in _read(name).splitlines() if not ln.startswith("-- uses:")]
+    return _strip(_read(name))
+
+
+def _strip(text: str) -> str:
+    lines = [ln for ln in text.splitlines() if not ln.startswith("-- uses:")]
     return "\n".join(lines).strip().rstrip(";")
 
 
+def compose_text(text: str) -> str:
+    """Compose SQL text that is not one of this folder's files but uses them."""
+    order: list[str] = []
+
+    def visit(n: str) -> None:
+        for dep in _uses(_read(n)):
+            visit(dep)
+        if n not in order:
+            order.append(n)
+
+    for dep in _uses(text):
+        visit(dep)
+    ctes = [f"{n} AS (\n{_body(n)}\n)" for n in order]
+    body = _strip(text)
+    if not ctes:
+        return body
+    return "WITH " + ",\n".join(ctes) + "\nSELECT * FROM (\n" + body + "\n)"
+
+
 def oracle_queries() -> dict[str, str]:
     """Every query that has a SQL file, composed to stand alone."""
     return {p.stem: compose(p.stem) for p in sorted(HERE.glob("*.sql"))

@@ -1,0 +1,166 @@
+"""Incremental event-time jobs on Structured Streaming's ``foreachBatch``.
+
+The live jobs combine several streams (samples, pod, job and deployment
+snapshots) through windows, as-of lookups and step intervals. Instead of
+re-expressing each batch operator as a chain of streaming state stores, a
+job here:
+
+1. receives one micro-batch of an *envelope* stream (the input streams
+   unioned, one struct column per kind),
+2. lands each kind idempotently under ``landing/<kind>/batch_id=<n>``,
+   partitioned by hour so later reads prune by time,
+3. advances its event-time watermark (largest event time seen minus the
+   delay) and records it under ``progress/batch_id=<n>``,
+4. runs the batch operators over the landed rows of the newly closed time
+   range only and writes the result under ``<output>/batch_id=<n>``.
+
+Every write of batch ``n`` replaces the same folders, so a batch replayed
+after a failure (Spark replays the last uncommitted offsets from the
+checkpoint) produces the same files: each closed result is written once.
+State lives in the given folder, which must be on the shared file system.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from loadlens.functions.columns import MICROS, micros
+from loadlens.sources.sinks import path_exists
+
+HOUR_US = 3600 * MICROS
+
+
+def envelope(streams: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Union several streams into one: ``kind``, ``event_ts`` and one struct per kind.
+
+    ``streams`` maps a kind to ``(stream, event-time column)``.
+    """
+    kinds = list(streams)
+    schemas = {k: streams[k][0].schema for k in kinds}
+    parts = []
+    for k in kinds:
+        df, ts = streams[k]
+        cols = [F.lit(k).alias("kind"), F.col(ts).alias("event_ts")]
+        for other in kinds:
+            if other == k:
+                cols.append(F.struct(*[F.col(c) for c in df.columns]).alias(other))
+            else:
+                cols.append(F.lit(None).cast(T.StructType(schemas[other].fields)).alias(other))
+        parts.append(df.select(*cols))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+
+
+
+class IncrementalJob:
+    """Lands an envelope stream and emits results for newly closed event time.
+
+    ``compute(landed, lo_us, hi_us)`` receives a reader for landed rows and
+    the closed range ``(lo_us, hi_us]`` and returns the rows to emit (or
+    None). ``hi_us`` is the watermark rounded down to ``grid_s``.
+    """
+
+    def __init__(self, spark: SparkSession, state_dir: str, output_dir: str,
+                 schemas: dict[str, T.StructType], ts_columns: dict[str, str],
+                 compute: Callable[["Landed", int, int], DataFrame | None],
+                 delay_s: float = 900.0, grid_s: float = 5.0):
+        self.spark = spark
+        self.state_dir = state_dir.rstrip("/")
+        self.output_dir = output_dir.rstrip("/")
+        self.schemas = schemas
+        self.ts_columns = ts_columns
+        self.compute = compute
+        self.delay_us = int(round(delay_s * MICROS))
+        self.grid_us = int(round(grid_s * MICROS))
+
+    # ------------------------------------------------------------ state
+
+    def _progress_before(self, batch_id: int) -> tuple[int | None, int | None]:
+        path = f"{self.state_dir}/progress"
+        if not path_exists(self.spark, path):
+            return None, None
+        row = (self.spark.read.parquet(path).filter(F.col("batch_id") < batch_id)
+               .agg(F.max("max_event_us").alias("m"), F.max("closed_us").alias("c")).first())
+        return row["m"], row["c"]
+
+    def landed(self) -> "Landed":
+        return Landed(self.spark, f"{self.state_dir}/landing", self.schemas, self.ts_columns)
+
+    # ------------------------------------------------------------ batch
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        spark = self.spark
+        for kind in self.schemas:
+            rows = batch.filter(F.col("kind") == kind).select(f"{kind}.*")
+            ts = self.ts_columns[kind]
+            (rows.withColumn("hour", F.floor(micros(ts) / F.lit(HOUR_US)).cast("bigint"))
+             .write.mode("overwrite").partitionBy("hour")
+             .parquet(f"{self.state_dir}/landing/{kind}/batch_id={batch_id}"))
+        seen = batch.agg(F.max(micros("event_ts")).alias("m")).first()["m"]
+        prev_max, prev_closed = self._progress_before(batch_id)
+        max_event = max([v for v in (seen, prev_max) if v is not None], default=None)
+        closed = prev_closed
+        if max_event is not None:
+            hi = (max_event - self.delay_us) // self.grid_us * self.grid_us
+            lo = prev_closed if prev_closed is not None else None
+            if lo is None or hi > lo:
+                out = self.compute(self.landed(), lo, hi)
+                if out is not None:
+                    out.write.mode("overwrite").parquet(f"{self.output_dir}/batch_id={batch_id}")
+                closed = hi
+        (spark.createDataFrame([(batch_id, max_event, closed)],
+                               "batch_id long, max_event_us long, closed_us long")
+         .drop("batch_id").coalesce(1)
+         .write.mode("overwrite").parquet(f"{self.state_dir}/progress/batch_id={batch_id}"))
+
+    def start(self, streams: dict[str, DataFrame], checkpoint: str, available_now: bool = True,
+              processing_time: str | None = None):
+        """Start the streaming query over ``streams`` (kind to streaming DataFrame)."""
+        env = envelope({k: (streams[k], self.ts_columns[k]) for k in self.schemas})
+        w = env.writeStream.option("checkpointLocation", checkpoint).foreachBatch(self.process)
+        if available_now:
+            w = w.trigger(availableNow=True)
+        elif processing_time:
+            w = w.trigger(processingTime=processing_time)
+        return w.start()
+
+    def results(self, schema: str | T.StructType | None = None) -> DataFrame:
+        """Everything emitted so far."""
+        if not path_exists(self.spark, self.output_dir):
+            if schema is None:
+                raise FileNotFoundError(self.output_dir)
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(self.output_dir).drop("batch_id")
+
+
+class Landed:
+    """Reader for landed rows of each kind, pruned to an event-time range."""
+
+    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, T.StructType],
+                 ts_columns: dict[str, str]):
+        self.spark = spark
+        self.root = root
+        self.schemas = schemas
+        self.ts_columns = ts_columns
+
+    def read(self, kind: str, lo_us: int | None = None, hi_us: int | None = None) -> DataFrame:
+        """Landed rows of ``kind`` with ``lo_us < event time <= hi_us`` (bounds optional)."""
+        path = f"{self.root}/{kind}"
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], self.schemas[kind])
+        df = self.spark.read.option("basePath", path).parquet(path)
+        ts = micros(self.ts_columns[kind])
+        cond: Column = F.lit(True)
+        if lo_us is not None:
+            cond = cond & (F.col("hour") >= lo_us // HOUR_US) & (ts > F.lit(lo_us))
+        if hi_us is not None:
+            cond = cond & (F.col("hour") <= hi_us // HOUR_US) & (ts <= F.lit(hi_us))
+        return df.filter(cond).select(*self.schemas[kind].fieldNames())
