@@ -396,3 +396,26 @@ def capacity_plan(spark: SparkSession, root: str) -> DataFrame:
 def latency_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Live polls far from their step's typical latency."""
     return N.latency_anomalies(Workload(spark, root).live)
+
+
+# ------------------------------------------------------------------ models
+
+
+def latency_change_points(spark: SparkSession, root: str) -> DataFrame:
+    """Regimes (warm-up, steady state, scale-out) of each step's total latency."""
+    from loadlens.operators import models as X
+    return X.latency_change_points(Workload(spark, root).measures)
+
+
+def step_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Steps of all runs grouped by similar latency, throughput and utilization."""
+    from loadlens.operators import models as X
+    w = Workload(spark, root)
+    return X.step_clusters(N.step_profile(w.figures, N.throughput_scaling(w.figures),
+                                          w.step_stats))
+
+
+def autoscaler_demand_model(spark: SparkSession, root: str) -> DataFrame:
+    """Fleet size the autoscaler brings up for a client load and GPU utilization."""
+    from loadlens.operators import models as X
+    return X.autoscaler_demand_model(Workload(spark, root).measures)
