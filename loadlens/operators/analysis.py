@@ -222,3 +222,39 @@ def latency_anomalies(live: DataFrame, threshold: float = 3.0) -> DataFrame:
     return (v.filter(F.col("_mad") > 0).withColumn("robust_z", z)
             .filter(F.abs(F.col("robust_z")) > threshold)
             .select(*STEP, "timestamp", "total_latency", "step_median", "robust_z"))
+
+
+def run_regressions(reps: DataFrame, z_threshold: float = 3.0) -> DataFrame:
+    """Newest run of each sequence against all earlier runs of it.
+
+    The newest run is the greatest run id (run ids carry their start time).
+    Its latency is the mean of its repetition latencies; earlier runs give
+    the mean and sample spread over their repetitions, each weighing
+    equally. ``z_score`` is the newest latency's distance from that mean in
+    spreads; ``regressed`` marks a slowdown beyond ``z_threshold``.
+    """
+    lat = reps.filter(F.col("avg_latency_ms").isNotNull())
+    newest = lat.groupBy("sequence").agg(F.max("run_id").alias("newest_run"))
+    tagged = lat.join(newest, "sequence")
+    is_new = F.col("run_id") == F.col("newest_run")
+    agg = tagged.groupBy("sequence", "newest_run").agg(
+        F.avg(F.when(is_new, F.col("avg_latency_ms"))).alias("newest_latency_ms"),
+        F.count_distinct(F.when(~is_new, F.col("run_id"))).alias("n_prior_runs"),
+        F.count_if(~is_new).alias("n_prior_repetitions"),
+        F.avg(F.when(~is_new, F.col("avg_latency_ms"))).alias("prior_mean_ms"),
+        F.stddev_samp(F.when(~is_new, F.col("avg_latency_ms"))).alias("prior_std_ms"))
+    z = F.when(F.col("prior_std_ms") > 0,
+               (F.col("newest_latency_ms") - F.col("prior_mean_ms")) / F.col("prior_std_ms"))
+    return (agg.withColumn("z_score", z)
+            .withColumn("regressed", F.coalesce(F.col("z_score") > z_threshold, F.lit(False))))
+
+
+def proxy_balance(pod_times: DataFrame, family: str = "envoy_http_downstream_rq_time") -> DataFrame:
+    """How evenly the proxy pods under test serve, per run and evaluation time."""
+    p = pod_times.filter((F.col("family") == family) & F.col("pod_ms").isNotNull())
+    return (p.groupBy("run_id", "t")
+            .agg(F.count("*").alias("n_pods"), F.min("pod_ms").alias("min_ms"),
+                 F.max("pod_ms").alias("max_ms"), F.avg("pod_ms").alias("mean_ms"),
+                 F.stddev_pop("pod_ms").alias("_sd"))
+            .withColumn("cv", F.when(F.col("mean_ms") != 0, F.col("_sd") / F.col("mean_ms")))
+            .drop("_sd"))

@@ -4,13 +4,13 @@ A series is ``(run_id, metric, labels)``. Evaluation times ``t`` are
 epoch-aligned multiples of ``every`` and a sample belongs to every ``t`` with
 ``t - range < ts <= t`` (right-closed, as a range-vector selector).
 
-Scale notes. ``metric_samples`` is the largest table. Every operator here
-hash-partitions it once by series and then works inside those partitions: the
-de-duplication, the ordered running sums and the per-``t`` aggregation all
-require a clustering that the series partitioning already satisfies, so the
-plan holds a single exchange of narrow rows. A series belongs to one run and is
-bounded by the run's length, so no partition can hold a hot key across runs;
-the long-lived front proxy is split by run like every other target.
+Scale notes. ``metric_samples`` is the largest table and is shuffled once, by
+series and hour-long chunk of time, so no task ever holds more than an hour of
+one series, however long a run or hot a scrape target (the front proxy in
+every run) is. De-duplication, previous-sample lookups and running sums work
+inside those partitions; chunk edges are stitched through a summary with one
+row per chunk. Per-window aggregation combines partially before its exchange,
+so only about one row per series and evaluation time moves again.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from loadlens.functions.columns import (MICROS, ceil_to_grid, label, label_key,
                                         labels_from_key, micros)
 
-SERIES = ["run_id", "metric", "series_key"]
 
 DOWNSTREAM = "envoy_http_downstream_rq_time"
 UPSTREAM = "envoy_cluster_upstream_rq_time"
@@ -44,26 +43,100 @@ def with_series_key(samples: DataFrame) -> DataFrame:
     return samples.withColumn("series_key", label_key("labels"))
 
 
+CHUNK_S = 3600.0
+
+
 def dedupe_series_samples(samples: DataFrame, drop_nan: bool = False,
-                          by_family: bool = False) -> DataFrame:
+                          by_family: bool = False, chunk_s: float = CHUNK_S,
+                          keep_null: bool = False) -> DataFrame:
     """One sample per series and ts, the largest value winning; NULL values dropped.
 
-    The result is hash-partitioned by series so later per-series work needs no
-    further exchange. With ``by_family`` the counter family (the metric name
-    without ``_sum``/``_count``) joins the keys and the partitioning uses the
-    family instead of the metric, so a sum counter and its count counter land
-    in the same partition and can be paired without another shuffle.
+    Rows are hash-partitioned by series and hour-long time chunk (``_chunk``),
+    so no task holds more than one chunk of one series, however large a
+    series grows; later per-series work stays inside those partitions and
+    crosses chunk edges through small per-chunk summaries. With
+    ``by_family`` the counter family (the metric name without
+    ``_sum``/``_count``) is a key and replaces the metric in the
+    partitioning, so a sum counter and its count counter land together.
     """
-    s = samples.filter(F.col("value").isNotNull())
+    s = samples if keep_null else samples.filter(F.col("value").isNotNull())
     if drop_nan:
         s = s.filter(~F.isnan("value"))
+    chunk_us = _us(chunk_s)
     s = with_series_key(s).select("run_id", "metric", "series_key", "ts", "value")
-    s = s.withColumn("family", counter_family(F.col("metric")) if by_family else F.col("metric"))
-    s = s.repartition(F.col("run_id"), F.col("family"), F.col("series_key"))
-    return (s.groupBy("run_id", "family", "metric", "series_key", "ts")
+    s = (s.withColumn("family", counter_family(F.col("metric")) if by_family else F.col("metric"))
+         .withColumn("_chunk", F.floor(micros("ts") / F.lit(chunk_us)).cast("bigint")))
+    s = s.repartition(F.col("run_id"), F.col("family"), F.col("series_key"), F.col("_chunk"))
+    return (s.groupBy("run_id", "family", "metric", "series_key", "_chunk", "ts")
             .agg(F.max("value").alias("value")))
 
 
+SERIES_KEYS = ["run_id", "family", "metric", "series_key"]
+
+
+def with_previous(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Adds ``prev_ts`` and ``prev_<c>``: the series' previous sample, in ts order.
+
+    ``df`` comes from :func:`dedupe_series_samples`. Within a chunk the
+    previous row is a window ``lag``; the first row of a chunk takes the last
+    row of the nearest earlier chunk of its series, read from a summary with
+    one row per chunk.
+    """
+    chunk = SERIES_KEYS + ["_chunk"]
+    local = Window.partitionBy(*chunk).orderBy("ts")
+    names = ["ts"] + cols
+    out = df
+    for c in names:
+        out = out.withColumn("_l_" + c, F.lag(c).over(local))
+    summary = out.groupBy(*chunk).agg(
+        F.max_by(F.struct(*[F.col(c) for c in names]), "ts").alias("_last"))
+    across = Window.partitionBy(*SERIES_KEYS).orderBy("_chunk")
+    summary = summary.select(*chunk, F.lag("_last").over(across).alias("_before"))
+    out = out.join(summary, chunk).withColumn("_first", F.col("_l_ts").isNull())
+    for c in names:
+        out = out.withColumn("prev_" + c, F.when(F.col("_first"), F.col("_before." + c))
+                             .otherwise(F.col("_l_" + c)))
+    return out.drop("_before", "_first", *["_l_" + c for c in names])
+
+
+def _reset_delta(prev: Column, value: Column) -> Column:
+    """Growth from ``prev`` to ``value``: the difference, or ``value`` after a drop.
+
+    0 without a previous sample or when either is NaN (NaN windows are
+    marked separately).
+    """
+    return (F.when(prev.isNull() | F.isnan(value) | F.isnan(prev), F.lit(0.0))
+            .when(value < prev, value)
+            .otherwise(value - prev))
+
+
+def reset_aware_cumsum(df: DataFrame) -> DataFrame:
+    """Adds ``_cum``: the running sum of reset-aware deltas along each series.
+
+    Deltas and running sums are computed inside each chunk; a summary with
+    one row per chunk supplies the delta across the chunk edge and the
+    total of all earlier chunks, which offset the chunk's local sums.
+    """
+    chunk = SERIES_KEYS + ["_chunk"]
+    local = Window.partitionBy(*chunk).orderBy("ts")
+    out = df.withColumn("_d", _reset_delta(F.lag("value").over(local), F.col("value")))
+    out = out.withColumn("_lcum", F.sum("_d").over(
+        local.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    summary = out.groupBy(*chunk).agg(F.min_by("value", "ts").alias("_first"),
+                                      F.max_by("value", "ts").alias("_lastv"),
+                                      F.sum("_d").alias("_total"))
+    across = Window.partitionBy(*SERIES_KEYS).orderBy("_chunk")
+    edge = _reset_delta(F.lag("_lastv").over(across), F.col("_first"))
+    summary = summary.withColumn("_edge", edge)
+    before = F.sum(F.col("_total") + F.col("_edge")).over(
+        across.rowsBetween(Window.unboundedPreceding, -1))
+    summary = summary.select(*chunk, (F.coalesce(before, F.lit(0.0)) + F.col("_edge"))
+                             .alias("_offset"))
+    return (out.join(summary, chunk)
+            .withColumn("_cum", F.col("_offset") + F.col("_lcum"))
+            .drop("_d", "_lcum", "_offset"))
+
+
 def explode_to_ticks(df: DataFrame, ts_col: str = "ts", range_s: float = 30.0,
                      every_s: float = 5.0) -> DataFrame:
     """Repeat each row once per evaluation time whose window holds it.
@@ -82,7 +155,7 @@ def explode_to_ticks(df: DataFrame, ts_col: str = "ts", range_s: float = 30.0,
 
 
 def counter_increase(samples: DataFrame, range_s: float = 30.0, every_s: float = 5.0,
-                     counters: Column | None = None) -> DataFrame:
+                     counters: Column | None = None, chunk_s: float = CHUNK_S) -> DataFrame:
     """Reset-aware growth of each counter series over the trailing range.
 
     ``raw_increase`` sums, over consecutive sample pairs in the window, the
@@ -97,16 +170,8 @@ def counter_increase(samples: DataFrame, range_s: float = 30.0, every_s: float =
     """
     if counters is None:
         counters = F.col("metric").endswith("_sum") | F.col("metric").endswith("_count")
-    s = dedupe_series_samples(samples.filter(counters), by_family=True)
-    order = Window.partitionBy("run_id", "family", "metric", "series_key").orderBy("ts")
-    prev = F.lag("value").over(order)
-    is_nan = F.isnan("value")
-    delta = (F.when(prev.isNull() | is_nan | F.isnan(prev), F.lit(0.0))
-             .when(F.col("value") < prev, F.col("value"))
-             .otherwise(F.col("value") - prev))
-    s = s.withColumn("_delta", delta)
-    s = s.withColumn("_cum", F.sum("_delta").over(
-        order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    s = reset_aware_cumsum(dedupe_series_samples(samples.filter(counters), by_family=True,
+                                                 chunk_s=chunk_s))
     s = s.withColumn("_ts_us", micros("ts"))
     ticks = explode_to_ticks(s, range_s=range_s, every_s=every_s)
     agg = (ticks.groupBy("run_id", "family", "metric", "series_key", "t_us")
@@ -312,13 +377,11 @@ def curate_samples(samples: DataFrame) -> tuple[DataFrame, DataFrame]:
     return curated, quarantine
 
 
-def counter_resets(samples: DataFrame) -> DataFrame:
+def counter_resets(samples: DataFrame, chunk_s: float = CHUNK_S) -> DataFrame:
     """Every drop of a cumulative counter, with the sample before it."""
     counters = F.col("metric").endswith("_sum") | F.col("metric").endswith("_count")
-    s = dedupe_series_samples(samples.filter(counters), drop_nan=True)
-    order = Window.partitionBy("run_id", "family", "metric", "series_key").orderBy("ts")
-    s = (s.withColumn("prev_ts", F.lag("ts").over(order))
-         .withColumn("prev_value", F.lag("value").over(order)))
+    s = with_previous(dedupe_series_samples(samples.filter(counters), drop_nan=True,
+                                            chunk_s=chunk_s), ["value"])
     return (s.filter(F.col("value") < F.col("prev_value"))
             .select("run_id", "metric", labels_from_key("series_key").alias("labels"), "ts",
                     "prev_ts", "prev_value", "value"))
@@ -326,16 +389,12 @@ def counter_resets(samples: DataFrame) -> DataFrame:
 
 def scrape_gaps(samples: DataFrame, max_gap_s: float = 30.0) -> DataFrame:
     """Stretches longer than ``max_gap_s`` between consecutive scrapes of a series."""
-    s = with_series_key(samples).select("run_id", "metric", "series_key", "ts")
-    s = s.repartition(*[F.col(c) for c in SERIES])
-    s = s.groupBy(*SERIES, "ts").agg(labels_from_key(F.first("series_key")).alias("labels"))
-    order = Window.partitionBy(*SERIES).orderBy("ts")
-    s = s.withColumn("gap_end", F.lead("ts").over(order))
-    gap_s = (micros("gap_end") - micros("ts")) / F.lit(float(MICROS))
+    s = with_previous(dedupe_series_samples(samples, keep_null=True), [])
+    gap_s = (micros("ts") - micros("prev_ts")) / F.lit(float(MICROS))
     return (s.withColumn("gap_s", gap_s)
             .filter(F.col("gap_s") > F.lit(float(max_gap_s)))
-            .select("run_id", "metric", "labels", F.col("ts").alias("gap_start"),
-                    "gap_end", "gap_s"))
+            .select("run_id", "metric", labels_from_key("series_key").alias("labels"),
+                    F.col("prev_ts").alias("gap_start"), F.col("ts").alias("gap_end"), "gap_s"))
 
 
 def approx_distinct_series(samples: DataFrame, rsd: float = 0.01) -> DataFrame:

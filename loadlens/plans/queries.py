@@ -419,3 +419,16 @@ def autoscaler_demand_model(spark: SparkSession, root: str) -> DataFrame:
     """Fleet size the autoscaler brings up for a client load and GPU utilization."""
     from loadlens.operators import models as X
     return X.autoscaler_demand_model(Workload(spark, root).measures)
+
+
+# ------------------------------------------------------------------ cross-run checks
+
+
+def run_regressions(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each sequence's newest run is slower than its earlier runs."""
+    return N.run_regressions(Workload(spark, root).repetitions())
+
+
+def proxy_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Spread of mean request time across the proxy pods under test."""
+    return N.proxy_balance(Workload(spark, root).pod_times)
