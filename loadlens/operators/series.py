@@ -48,7 +48,7 @@ CHUNK_S = 3600.0
 
 def dedupe_series_samples(samples: DataFrame, drop_nan: bool = False,
                           by_family: bool = False, chunk_s: float = CHUNK_S,
-                          keep_null: bool = False) -> DataFrame:
+                          keep_null: bool = False, halo_s: float = 0.0) -> DataFrame:
     """One sample per series and ts, the largest value winning; NULL values dropped.
 
     Rows are hash-partitioned by series and hour-long time chunk (``_chunk``),
@@ -58,6 +58,10 @@ def dedupe_series_samples(samples: DataFrame, drop_nan: bool = False,
     ``by_family`` the counter family (the metric name without
     ``_sum``/``_count``) is a key and replaces the metric in the
     partitioning, so a sum counter and its count counter land together.
+
+    With ``halo_s`` a sample within ``halo_s`` of the next chunk's start is
+    also given to that chunk, so a trailing window of length ``halo_s`` that
+    ends in a chunk finds all its samples in the chunk's own partition.
     """
     s = samples if keep_null else samples.filter(F.col("value").isNotNull())
     if drop_nan:
@@ -66,6 +70,14 @@ def dedupe_series_samples(samples: DataFrame, drop_nan: bool = False,
     s = with_series_key(s).select("run_id", "metric", "series_key", "ts", "value")
     s = (s.withColumn("family", counter_family(F.col("metric")) if by_family else F.col("metric"))
          .withColumn("_chunk", F.floor(micros("ts") / F.lit(chunk_us)).cast("bigint")))
+    if halo_s > 0:
+        if halo_s > chunk_s:
+            raise ValueError("halo_s must not exceed chunk_s")
+        next_start = (F.col("_chunk") + 1) * F.lit(chunk_us)
+        in_halo = micros("ts") > next_start - F.lit(_us(halo_s))
+        s = s.withColumn("_chunk", F.explode(
+            F.when(in_halo, F.array(F.col("_chunk"), F.col("_chunk") + 1))
+            .otherwise(F.array(F.col("_chunk")))))
     s = s.repartition(F.col("run_id"), F.col("family"), F.col("series_key"), F.col("_chunk"))
     return (s.groupBy("run_id", "family", "metric", "series_key", "_chunk", "ts")
             .agg(F.max("value").alias("value")))
@@ -110,31 +122,9 @@ def _reset_delta(prev: Column, value: Column) -> Column:
             .otherwise(value - prev))
 
 
-def reset_aware_cumsum(df: DataFrame) -> DataFrame:
-    """Adds ``_cum``: the running sum of reset-aware deltas along each series.
-
-    Deltas and running sums are computed inside each chunk; a summary with
-    one row per chunk supplies the delta across the chunk edge and the
-    total of all earlier chunks, which offset the chunk's local sums.
-    """
-    chunk = SERIES_KEYS + ["_chunk"]
-    local = Window.partitionBy(*chunk).orderBy("ts")
-    out = df.withColumn("_d", _reset_delta(F.lag("value").over(local), F.col("value")))
-    out = out.withColumn("_lcum", F.sum("_d").over(
-        local.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    summary = out.groupBy(*chunk).agg(F.min_by("value", "ts").alias("_first"),
-                                      F.max_by("value", "ts").alias("_lastv"),
-                                      F.sum("_d").alias("_total"))
-    across = Window.partitionBy(*SERIES_KEYS).orderBy("_chunk")
-    edge = _reset_delta(F.lag("_lastv").over(across), F.col("_first"))
-    summary = summary.withColumn("_edge", edge)
-    before = F.sum(F.col("_total") + F.col("_edge")).over(
-        across.rowsBetween(Window.unboundedPreceding, -1))
-    summary = summary.select(*chunk, (F.coalesce(before, F.lit(0.0)) + F.col("_edge"))
-                             .alias("_offset"))
-    return (out.join(summary, chunk)
-            .withColumn("_cum", F.col("_offset") + F.col("_lcum"))
-            .drop("_d", "_lcum", "_offset"))
+def _owned(ticks: DataFrame, chunk_us: int) -> DataFrame:
+    """Keep each evaluation time only in the chunk that contains it."""
+    return ticks.filter(F.floor(F.col("t_us") / F.lit(chunk_us)).cast("bigint") == F.col("_chunk"))
 
 
 def explode_to_ticks(df: DataFrame, ts_col: str = "ts", range_s: float = 30.0,
@@ -163,18 +153,24 @@ def counter_increase(samples: DataFrame, range_s: float = 30.0, every_s: float =
     ``increase`` extrapolates it to the window edges. A NaN sample in the
     window makes both NaN; fewer than two samples give no row.
 
-    The pairwise sum over a window equals the difference of a per-series
-    running sum of the pair deltas between the window's last and first
-    samples, so each window reduces to ``min_by``/``max_by`` aggregates that
-    combine partially before any data moves.
+    The pairwise sum over a window equals the difference of a running sum
+    of the pair deltas between the window's last and first samples, so each
+    window reduces to ``min_by``/``max_by`` aggregates. Running sums restart
+    in every chunk partition, which is exact: a window only differences sums
+    of samples inside it, and its chunk holds them all (with the halo).
     """
     if counters is None:
         counters = F.col("metric").endswith("_sum") | F.col("metric").endswith("_count")
-    s = reset_aware_cumsum(dedupe_series_samples(samples.filter(counters), by_family=True,
-                                                 chunk_s=chunk_s))
+    chunk_us = _us(chunk_s)
+    s = dedupe_series_samples(samples.filter(counters), by_family=True, chunk_s=chunk_s,
+                              halo_s=range_s)
+    local = Window.partitionBy(*SERIES_KEYS, "_chunk").orderBy("ts")
+    s = s.withColumn("_delta", _reset_delta(F.lag("value").over(local), F.col("value")))
+    s = s.withColumn("_cum", F.sum("_delta").over(
+        local.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     s = s.withColumn("_ts_us", micros("ts"))
-    ticks = explode_to_ticks(s, range_s=range_s, every_s=every_s)
-    agg = (ticks.groupBy("run_id", "family", "metric", "series_key", "t_us")
+    ticks = _owned(explode_to_ticks(s, range_s=range_s, every_s=every_s), chunk_us)
+    agg = (ticks.groupBy(*SERIES_KEYS, "_chunk", "t_us")
            .agg(F.count("*").alias("n_samples"),
                 F.min("_ts_us").alias("first_us"),
                 F.max("_ts_us").alias("last_us"),
@@ -202,7 +198,7 @@ def _extrapolate(agg: DataFrame, range_us: int) -> DataFrame:
                          .otherwise(F.col("_head")))
     increase = (F.col("raw_increase") * (F.col("_span") + F.col("_head") + F.col("_tail"))
                 / F.col("_span"))
-    return out.select("run_id", "family", "metric", "series_key",
+    return out.select("run_id", "family", "metric", "series_key", "_chunk",
                       labels_from_key("series_key").alias("labels"),
                       F.timestamp_micros("t_us").alias("t"), "n_samples", "raw_increase",
                       F.when(F.col("n_nan") > 0, nan).otherwise(increase).alias("increase"))
@@ -230,7 +226,7 @@ def request_time_ratio(samples: DataFrame, families=(DOWNSTREAM, UPSTREAM),
         wanted = wanted & label_filter
     inc = counter_increase(samples, range_s, every_s, counters=wanted)
     is_sum = F.col("metric").endswith("_sum")
-    paired = (inc.groupBy("run_id", "family", "series_key", "t")
+    paired = (inc.groupBy("run_id", "family", "series_key", "_chunk", "t")
               .agg(F.count_if(is_sum).alias("_n_sum"),
                    F.count_if(~is_sum).alias("_n_count"),
                    F.max(F.when(is_sum, F.col("increase"))).alias("_sum"),
@@ -295,9 +291,9 @@ def proxy_overhead(pod_times: DataFrame) -> DataFrame:
 def gauge_avg_over_time(samples: DataFrame, metric: str = GPU_METRIC, range_s: float = 30.0,
                         every_s: float = 5.0) -> DataFrame:
     """Plain mean of each gauge series over the trailing range at every ``t``."""
-    s = dedupe_series_samples(samples.filter(F.col("metric") == metric))
-    ticks = explode_to_ticks(s, range_s=range_s, every_s=every_s)
-    return (ticks.groupBy("run_id", "family", "metric", "series_key", "t_us")
+    s = dedupe_series_samples(samples.filter(F.col("metric") == metric), halo_s=range_s)
+    ticks = _owned(explode_to_ticks(s, range_s=range_s, every_s=every_s), _us(CHUNK_S))
+    return (ticks.groupBy(*SERIES_KEYS, "_chunk", "t_us")
             .agg(F.count("*").alias("n_samples"), F.avg("value").alias("avg_value"))
             .select("run_id", "metric", "series_key",
                     labels_from_key("series_key").alias("labels"),

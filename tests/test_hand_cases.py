@@ -271,18 +271,18 @@ def test_poll_ticks_stop_before_completion(spark):
 
 
 def test_chunk_edges_do_not_change_series_results(spark, data_dir):
-    """Cutting series into 10 s chunks (every sample near an edge) gives the
-    same windows and resets as hour-long chunks."""
+    """Cutting series into 40 s chunks (most windows straddle an edge) gives
+    the same windows and resets as hour-long chunks."""
     import os
     s = spark.read.parquet(os.path.join(data_dir, "sf0.001", "metric_samples.parquet"))
     cols = ["run_id", "metric", "t", "n_samples", "raw_increase", "increase"]
-    a = S.counter_increase(s, chunk_s=10.0).select(*cols, "series_key")
+    a = S.counter_increase(s, chunk_s=40.0).select(*cols, "series_key")
     b = S.counter_increase(s).select(*cols, "series_key")
     assert a.count() == b.count() > 0
     diff = (a.join(b, ["run_id", "metric", "series_key", "t"])
             .filter(~((a.raw_increase == b.raw_increase) | (F.isnan(a.raw_increase) & F.isnan(b.raw_increase)))
                     | (a.n_samples != b.n_samples)))
     assert diff.count() == 0
-    ra = S.counter_resets(s, chunk_s=10.0).select("run_id", "metric", "ts", "prev_ts", "prev_value")
+    ra = S.counter_resets(s, chunk_s=40.0).select("run_id", "metric", "ts", "prev_ts", "prev_value")
     rb = S.counter_resets(s).select("run_id", "metric", "ts", "prev_ts", "prev_value")
     assert ra.count() == rb.count() and ra.subtract(rb).count() == 0
