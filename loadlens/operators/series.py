@@ -393,8 +393,13 @@ def scrape_gaps(samples: DataFrame, max_gap_s: float = 30.0) -> DataFrame:
                     F.col("prev_ts").alias("gap_start"), F.col("ts").alias("gap_end"), "gap_s"))
 
 
-def approx_distinct_series(samples: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimates of distinct series and distinct pods per run."""
+def approx_distinct_series(samples: DataFrame, rsd: float = 0.005) -> DataFrame:
+    """HyperLogLog estimates of distinct series and distinct pods per run.
+
+    One sketch of 2^16 registers per run and estimate: with a few pods a
+    single register collision already costs one unit, so the sketch is sized
+    to keep such collisions rare while staying a few tens of kilobytes.
+    """
     series_hash = F.xxhash64(F.col("metric"), label_key("labels"))
     return (samples.groupBy("run_id")
             .agg(F.approx_count_distinct(series_hash, rsd).cast("double").alias("approx_series"),

@@ -29,6 +29,9 @@ def build_session(master: str = "local[*]", app: str = "loadlens",
     # serves six windows), so AQE must not merge small shuffles into a few
     # large tasks: keep partitions down to 256 KiB when coalescing.
     conf.setdefault("spark.sql.adaptive.coalescePartitions.minPartitionSize", "256k")
+    if master.startswith("local"):
+        # In local mode the driver JVM runs every task; 1 GiB is too small.
+        conf["spark.driver.memory"] = "8g"
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

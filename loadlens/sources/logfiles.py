@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 
 def read_client_logs(spark: SparkSession, path: str, suffix: str = ".log") -> DataFrame:
-    """One row per log file: ``pod_name`` (the file name without ``suffix``) and
-    the whole text as ``log_text``. Empty files give a row with empty text, so
-    a pod whose log is empty still gets a results row of NULL figures."""
+    """One row per non-empty log file: ``pod_name`` (the file name without
+    ``suffix``) and the whole text as ``log_text``.
+
+    File sources skip zero-byte files, so a pod whose log is empty has no
+    row here; :func:`for_pods` left-joins the pod list to keep a row (of NULL
+    figures once parsed) for every pod."""
     files = (spark.read.format("binaryFile")
              .option("recursiveFileLookup", "true")
              .option("pathGlobFilter", f"*{suffix}")
@@ -20,3 +23,8 @@ def read_client_logs(spark: SparkSession, path: str, suffix: str = ".log") -> Da
         F.regexp_replace(name, F.lit(suffix.replace(".", r"\.") + "$"), F.lit("")).alias("pod_name"),
         F.col("content").cast("string").alias("log_text"),
         F.col("modificationTime").alias("collected_at"))
+
+
+def for_pods(logs: DataFrame, pods: DataFrame) -> DataFrame:
+    """Every pod of ``pods`` (a ``pod_name`` column) with its log text, NULL when absent."""
+    return pods.select("pod_name").distinct().join(logs, "pod_name", "left")

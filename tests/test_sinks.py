@@ -51,19 +51,27 @@ def test_published_tables_are_stable_on_rerun(spark, data_dir):
     assert q.filter("value IS NOT NULL AND NOT isnan(value)").count() == 0
     src = spark.read.parquet(f"{root}/metric_samples.parquet")
     assert q.count() == src.filter("value IS NULL OR isnan(value)").count()
-    assert spark.read.parquet(f"{out}/aq").count() > 0
+    lines = spark.read.parquet(f"{root}/archive_lines.parquet")
+    n_bad = A.import_results(lines)[1].count() + A.import_live(lines)[1].count()
+    if n_bad:
+        assert spark.read.parquet(f"{out}/aq").count() == n_bad
+    n_good = A.import_results(lines)[0].count()
+    assert spark.read.parquet(f"{out}/ar").count() == n_good
     statuses = {r[0] for r in spark.read.parquet(f"{out}/logs_q").select("status").distinct().collect()}
     assert "ok" not in statuses and statuses
 
 
 def test_log_files_keep_empty_logs(spark):
     from loadlens.operators import logs as G
-    from loadlens.sources.logfiles import read_client_logs
+    from loadlens.sources.logfiles import for_pods, read_client_logs
     root = tempfile.mkdtemp(prefix="logs-")
     # Log text written for the test, not captured from a real client.
     with open(os.path.join(root, "client-a.log"), "w") as f:
         f.write("Avg latency: 120 usec\n")
     open(os.path.join(root, "client-b.log"), "w").close()
+    logs = read_client_logs(spark, root)
+    assert {r["pod_name"] for r in logs.collect()} == {"client-a"}
+    pods = spark.createDataFrame([("client-a",), ("client-b",)], "pod_name string")
     got = {r["pod_name"]: r["avg_latency_us"]
-           for r in G.parse_log_figures(read_client_logs(spark, root)).collect()}
+           for r in G.parse_log_figures(for_pods(logs, pods)).collect()}
     assert got == {"client-a": 120, "client-b": None}
