@@ -97,6 +97,14 @@ class IncrementalJob:
     # ------------------------------------------------------------ batch
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        # The batch feeds one write per kind and an aggregate: read it once.
+        batch = batch.persist()
+        try:
+            self._process(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         for kind in self.schemas:
             rows = batch.filter(F.col("kind") == kind).select(f"{kind}.*")
