@@ -66,24 +66,22 @@ def seconds_between(later: Column | str, earlier: Column | str) -> Column:
     return (micros(later) - micros(earlier)) / F.lit(float(MICROS))
 
 
-LABEL_ENTRIES = "array<struct<key:string,value:string>>"
-
-
 def label_key(labels: Column | str = "labels") -> Column:
-    """Canonical text of a label map: its entries sorted by key, as JSON.
+    """Canonical form of a label map: its entries sorted by key.
 
-    Maps cannot be grouped, sorted or joined on. The canonical text can, it
-    compares as plain bytes (so sorts and hash aggregations on series stay in
-    generated code), and :func:`labels_from_key` turns it back into the map.
+    Maps cannot be grouped, sorted or joined on; the sorted entry array can.
+    It is built with the native ``sort_array`` (no lambda), so identical
+    plans stay identical after canonicalization and Spark can reuse a shared
+    exchange; :func:`labels_from_key` turns it back into the map.
     """
     col = F.col(labels) if isinstance(labels, str) else labels
-    return F.to_json(F.sort_array(F.map_entries(col)))
+    return F.sort_array(F.map_entries(col))
 
 
 def labels_from_key(key: Column | str = "series_key") -> Column:
     """The label map encoded by :func:`label_key`."""
     col = F.col(key) if isinstance(key, str) else key
-    return F.map_from_entries(F.from_json(col, LABEL_ENTRIES))
+    return F.map_from_entries(col)
 
 
 def label(labels: Column | str, key: str) -> Column:

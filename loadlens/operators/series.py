@@ -48,7 +48,8 @@ CHUNK_S = 3600.0
 
 def dedupe_series_samples(samples: DataFrame, drop_nan: bool = False,
                           by_family: bool = False, chunk_s: float = CHUNK_S,
-                          keep_null: bool = False, halo_s: float = 0.0) -> DataFrame:
+                          keep_null: bool = False, halo_s: float = 0.0,
+                          tag: Column | None = None) -> DataFrame:
     """One sample per series and ts, the largest value winning; NULL values dropped.
 
     Rows are hash-partitioned by series and hour-long time chunk (``_chunk``),
@@ -62,12 +63,19 @@ def dedupe_series_samples(samples: DataFrame, drop_nan: bool = False,
     With ``halo_s`` a sample within ``halo_s`` of the next chunk's start is
     also given to that chunk, so a trailing window of length ``halo_s`` that
     ends in a chunk finds all its samples in the chunk's own partition.
+
+    ``tag`` (a column constant per series) is carried as ``_kind``.
+    Consumers that split one shuffled frame into branches filter on
+    ``_kind``: it is not a window partition key, so the filter stays above
+    the shared exchange, while a filter on ``metric`` would be pushed into
+    each branch's scan and the branches would no longer share it.
     """
     s = samples if keep_null else samples.filter(F.col("value").isNotNull())
     if drop_nan:
         s = s.filter(~F.isnan("value"))
     chunk_us = _us(chunk_s)
-    s = with_series_key(s).select("run_id", "metric", "series_key", "ts", "value")
+    s = with_series_key(s).select("run_id", "metric", "series_key", "ts", "value",
+                                  *([tag.alias("_tag")] if tag is not None else []))
     s = (s.withColumn("family", counter_family(F.col("metric")) if by_family else F.col("metric"))
          .withColumn("_chunk", F.floor(micros("ts") / F.lit(chunk_us)).cast("bigint")))
     if halo_s > 0:
@@ -78,9 +86,20 @@ def dedupe_series_samples(samples: DataFrame, drop_nan: bool = False,
         s = s.withColumn("_chunk", F.explode(
             F.when(in_halo, F.array(F.col("_chunk"), F.col("_chunk") + 1))
             .otherwise(F.array(F.col("_chunk")))))
-    s = s.repartition(F.col("run_id"), F.col("family"), F.col("series_key"), F.col("_chunk"))
-    return (s.groupBy("run_id", "family", "metric", "series_key", "_chunk", "ts")
-            .agg(F.max("value").alias("value")))
+    # De-duplicate with a window partitioned by (series, chunk): its exchange
+    # is an ordinary requirement of the plan, so a job that uses this frame
+    # in several branches shares one scan and one shuffle (an explicit
+    # repartition would be planned per branch). Within a timestamp the
+    # largest value sorts first (NaN counts as largest) and is kept.
+    order = Window.partitionBy("run_id", "family", "series_key", "_chunk").orderBy(
+        "metric", "ts", F.col("value").desc_nulls_last())
+    same = ((F.lag("ts").over(order) == F.col("ts"))
+            & (F.lag("metric").over(order) == F.col("metric")))
+    s = s.withColumn("_repeat", F.coalesce(same, F.lit(False)))
+    cols = ["run_id", "family", "metric", "series_key", "_chunk", "ts", "value"]
+    if tag is not None:
+        cols.append(F.col("_tag").alias("_kind"))
+    return s.filter(~F.col("_repeat")).select(*cols)
 
 
 SERIES_KEYS = ["run_id", "family", "metric", "series_key"]
@@ -145,13 +164,16 @@ def explode_to_ticks(df: DataFrame, ts_col: str = "ts", range_s: float = 30.0,
 
 
 def counter_increase(samples: DataFrame, range_s: float = 30.0, every_s: float = 5.0,
-                     counters: Column | None = None, chunk_s: float = CHUNK_S) -> DataFrame:
+                     counters: Column | None = None, chunk_s: float = CHUNK_S,
+                     deduped: DataFrame | None = None) -> DataFrame:
     """Reset-aware growth of each counter series over the trailing range.
 
     ``raw_increase`` sums, over consecutive sample pairs in the window, the
     difference, or the new value where the counter dropped (a reset).
     ``increase`` extrapolates it to the window edges. A NaN sample in the
-    window makes both NaN; fewer than two samples give no row.
+    window makes both NaN; fewer than two samples give no row. ``deduped``
+    may carry samples already prepared by :func:`shared_windows` (whose
+    range and chunk must match); its counters are used.
 
     The pairwise sum over a window equals the difference of a running sum
     of the pair deltas between the window's last and first samples, so each
@@ -162,8 +184,12 @@ def counter_increase(samples: DataFrame, range_s: float = 30.0, every_s: float =
     if counters is None:
         counters = F.col("metric").endswith("_sum") | F.col("metric").endswith("_count")
     chunk_us = _us(chunk_s)
-    s = dedupe_series_samples(samples.filter(counters), by_family=True, chunk_s=chunk_s,
-                              halo_s=range_s)
+    if deduped is not None:
+        # Samples already shuffled by :func:`shared_windows`: keep the counters.
+        s = deduped.filter(F.col("_kind") == "counter")
+    else:
+        s = dedupe_series_samples(samples.filter(counters), by_family=True, chunk_s=chunk_s,
+                                  halo_s=range_s)
     local = Window.partitionBy(*SERIES_KEYS, "_chunk").orderBy("ts")
     s = s.withColumn("_delta", _reset_delta(F.lag("value").over(local), F.col("value")))
     s = s.withColumn("_cum", F.sum("_delta").over(
@@ -213,7 +239,8 @@ def counter_increase_table(samples: DataFrame, range_s: float = 30.0,
 
 def request_time_ratio(samples: DataFrame, families=(DOWNSTREAM, UPSTREAM),
                        range_s: float = 30.0, every_s: float = 5.0,
-                       label_filter: Column | None = None) -> DataFrame:
+                       label_filter: Column | None = None,
+                       deduped: DataFrame | None = None) -> DataFrame:
     """Mean request time per proxy series: increase(sum) / increase(count).
 
     The sum and count counters of one family and label set are matched at
@@ -222,9 +249,9 @@ def request_time_ratio(samples: DataFrame, families=(DOWNSTREAM, UPSTREAM),
     """
     names = [f"{f}_{k}" for f in families for k in ("sum", "count")]
     wanted = F.col("metric").isin(names)
-    if label_filter is not None:
+    if label_filter is not None and deduped is None:
         wanted = wanted & label_filter
-    inc = counter_increase(samples, range_s, every_s, counters=wanted)
+    inc = counter_increase(samples, range_s, every_s, counters=wanted, deduped=deduped)
     is_sum = F.col("metric").endswith("_sum")
     paired = (inc.groupBy("run_id", "family", "series_key", "_chunk", "t")
               .agg(F.count_if(is_sum).alias("_n_sum"),
@@ -248,14 +275,14 @@ def proxy_filter(release: str = "infer-fleet", prefix: str = "ingress_grpc") ->
 
 def pod_request_time(samples: DataFrame, release: str = "infer-fleet",
                      prefix: str = "ingress_grpc", range_s: float = 30.0,
-                     every_s: float = 5.0) -> DataFrame:
+                     every_s: float = 5.0, deduped: DataFrame | None = None) -> DataFrame:
     """Per proxy pod and ``t``: summed mean request time of its series under test.
 
     One undefined series makes the whole pod undefined. The label filter is
     applied to the samples, before any window is built.
     """
     ratio = request_time_ratio(samples, range_s=range_s, every_s=every_s,
-                               label_filter=proxy_filter(release, prefix))
+                               label_filter=proxy_filter(release, prefix), deduped=deduped)
     pod = F.coalesce(label("labels", "pod"), F.lit(""))
     return (ratio.withColumn("pod", pod)
             .groupBy("run_id", "family", "pod", "t")
@@ -289,9 +316,12 @@ def proxy_overhead(pod_times: DataFrame) -> DataFrame:
 
 
 def gauge_avg_over_time(samples: DataFrame, metric: str = GPU_METRIC, range_s: float = 30.0,
-                        every_s: float = 5.0) -> DataFrame:
+                        every_s: float = 5.0, deduped: DataFrame | None = None) -> DataFrame:
     """Plain mean of each gauge series over the trailing range at every ``t``."""
-    s = dedupe_series_samples(samples.filter(F.col("metric") == metric), halo_s=range_s)
+    if deduped is not None:
+        s = deduped.filter(F.col("_kind") == "gauge")
+    else:
+        s = dedupe_series_samples(samples.filter(F.col("metric") == metric), halo_s=range_s)
     ticks = _owned(explode_to_ticks(s, range_s=range_s, every_s=every_s), _us(CHUNK_S))
     return (ticks.groupBy(*SERIES_KEYS, "_chunk", "t_us")
             .agg(F.count("*").alias("n_samples"), F.avg("value").alias("avg_value"))
@@ -315,6 +345,24 @@ def gpu_utilization(by_label: DataFrame) -> DataFrame:
                  F.avg(F.when(keep, F.col("gpu_value"))).alias("gpu_util")))
 
 
+def shared_windows(samples: DataFrame, release: str = "infer-fleet",
+                   prefix: str = "ingress_grpc", gpu_metric: str = GPU_METRIC,
+                   range_s: float = 30.0) -> DataFrame:
+    """The samples every live signal needs, scanned and shuffled once.
+
+    Proxy counters of the release under test and the GPU gauge are filtered
+    in the scan, then de-duplicated and partitioned by series and hour chunk
+    with a trailing halo; :func:`pod_request_time` and
+    :func:`gauge_avg_over_time` take the result as ``deduped`` and split it
+    after the exchange.
+    """
+    proxy = F.col("metric").isin([f"{f}_{k}" for f in (DOWNSTREAM, UPSTREAM)
+                                  for k in ("sum", "count")]) & proxy_filter(release, prefix)
+    wanted = proxy | (F.col("metric") == gpu_metric)
+    kind = F.when(F.col("metric") == gpu_metric, F.lit("gauge")).otherwise(F.lit("counter"))
+    return dedupe_series_samples(samples.filter(wanted), by_family=True, halo_s=range_s, tag=kind)
+
+
 def proxy_signals(pod_times: DataFrame) -> DataFrame:
     """Total latency and proxy overhead per (run_id, t) in one aggregation.
 

@@ -75,14 +75,21 @@ class Workload:
     def samples(self) -> DataFrame:
         return self.tables.metric_samples
 
+    @cached_property
+    def windowed_samples(self) -> DataFrame:
+        """Samples of every live signal, scanned and shuffled once for all of them."""
+        return S.shared_windows(self.samples, self.release, self.listener_prefix,
+                                S.GPU_METRIC, self.range_s)
+
     @cached_property
     def pod_times(self) -> DataFrame:
         return S.pod_request_time(self.samples, self.release, self.listener_prefix,
-                                  self.range_s, self.every_s)
+                                  self.range_s, self.every_s, deduped=self.windowed_samples)
 
     @cached_property
     def gpu_avgs(self) -> DataFrame:
-        return S.gauge_avg_over_time(self.samples, S.GPU_METRIC, self.range_s, self.every_s)
+        return S.gauge_avg_over_time(self.samples, S.GPU_METRIC, self.range_s, self.every_s,
+                                     deduped=self.windowed_samples)
 
     @cached_property
     def gpu_groups(self) -> DataFrame:

@@ -25,9 +25,10 @@ def test_no_python_or_cartesian(spark, data_dir, name):
 def test_counter_windows_shuffle_raw_samples_once(spark, data_dir):
     df = Q.counter_increase(spark, os.path.join(data_dir, "sf0.001"))
     text = df._jdf.queryExecution().executedPlan().toString()
-    # One exchange of raw samples (series and time chunk); the others move
-    # one summary row per chunk or partially aggregated windows.
-    assert text.count("REPARTITION_BY_COL") == 1
+    # Raw samples are scanned once and shuffled by series and time chunk; the
+    # other exchanges move partially aggregated windows only.
+    assert text.count("FileScan parquet") == 1
+    assert "hashpartitioning(run_id" in text and "_chunk" in text
     assert "partial_min_by" in text
 
 
