@@ -356,9 +356,10 @@ def shared_windows(samples: DataFrame, release: str = "infer-fleet",
     :func:`gauge_avg_over_time` take the result as ``deduped`` and split it
     after the exchange.
     """
-    proxy = F.col("metric").isin([f"{f}_{k}" for f in (DOWNSTREAM, UPSTREAM)
-                                  for k in ("sum", "count")]) & proxy_filter(release, prefix)
-    wanted = proxy | (F.col("metric") == gpu_metric)
+    names = [f"{f}_{k}" for f in (DOWNSTREAM, UPSTREAM) for k in ("sum", "count")]
+    proxy = F.col("metric").isin(names) & proxy_filter(release, prefix)
+    # The metric list alone is pushed into the scan (the label test cannot be).
+    wanted = F.col("metric").isin(names + [gpu_metric]) & (proxy | (F.col("metric") == gpu_metric))
     kind = F.when(F.col("metric") == gpu_metric, F.lit("gauge")).otherwise(F.lit("counter"))
     return dedupe_series_samples(samples.filter(wanted), by_family=True, halo_s=range_s, tag=kind)
 

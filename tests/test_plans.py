@@ -35,5 +35,6 @@ def test_counter_windows_shuffle_raw_samples_once(spark, data_dir):
 def test_scan_prunes_columns_and_pushes_metric_filter(spark, data_dir):
     df = Q.gpu_utilization(spark, os.path.join(data_dir, "sf0.001"))
     text = _plan(df)
-    assert "PushedFilters: [IsNotNull(metric), EqualTo(metric,nv_gpu_utilization)" in text
+    pushed = text.split("PushedFilters: [")[1]
+    assert "In(metric," in pushed
     assert "instance" not in text.split("ReadSchema:")[1].split("\n")[0]
