@@ -411,13 +411,16 @@ def curate_samples(samples: DataFrame) -> tuple[DataFrame, DataFrame]:
     Quarantine: rows whose value is NULL or NaN, unchanged.
     """
     usable = F.col("value").isNotNull() & ~F.isnan("value")
-    good = with_series_key(samples.filter(usable))
-    curated = (good.groupBy("run_id", "metric", "series_key", "ts")
-               .agg(F.max("value").alias("value"),
-                    F.min_by(F.struct("instance", "labels"),
-                             F.struct((-F.col("value")).alias("v"), F.col("instance"))).alias("_best"))
-               .select("run_id", "metric", F.col("_best.instance").alias("instance"),
-                       F.col("_best.labels").alias("labels"), "ts", "value"))
+    good = (with_series_key(samples.filter(usable))
+            .withColumn("_chunk", F.floor(micros("ts") / F.lit(_us(CHUNK_S))).cast("bigint")))
+    # Repeats are rare, so a sort-based pass beats a partial hash aggregation
+    # over nearly unique keys; partitions are (series, hour) like the other
+    # series operators, so a hot series spreads over many tasks.
+    order = Window.partitionBy("run_id", "metric", "series_key", "_chunk").orderBy(
+        "ts", F.col("value").desc(), "instance")
+    repeat = F.coalesce(F.lag("ts").over(order) == F.col("ts"), F.lit(False))
+    curated = (good.withColumn("_repeat", repeat).filter(~F.col("_repeat"))
+               .select("run_id", "metric", "instance", "labels", "ts", "value"))
     quarantine = samples.filter(F.col("value").isNull() | F.isnan("value"))
     return curated, quarantine
 
