@@ -75,3 +75,14 @@ def test_log_files_keep_empty_logs(spark):
     got = {r["pod_name"]: r["avg_latency_us"]
            for r in G.parse_log_figures(for_pods(logs, pods)).collect()}
     assert got == {"client-a": 120, "client-b": None}
+
+
+def test_merged_results_replace_on_reload(spark, data_dir):
+    from loadlens.plans import publish as P
+    root = os.path.join(data_dir, "sf0.001")
+    out = os.path.join(tempfile.mkdtemp(prefix="merge-"), "results")
+    first = P.publish_merged_results(spark, root, out).count()
+    P.publish_merged_results(spark, root, out)
+    table = spark.read.parquet(out)
+    assert table.count() == first
+    assert {r[0] for r in table.select("source").distinct().collect()} <= {"archive", "logs"}
