@@ -1,0 +1,17 @@
+"""Intermediate results kept on the storage that all executors share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from loadlens.session import checkpoint_root
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """The rows, computed once and written to the session's checkpoint folder.
+
+    Later steps read those files, so neither a second use nor a lost executor
+    computes the rows again.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
