@@ -20,7 +20,7 @@ import math
 from functools import reduce
 from operator import add, or_
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from loadlens.llm.storage import stored
 
@@ -78,43 +78,34 @@ def _marks(containment: float) -> list[str]:
     return sorted(marks)
 
 
-def _templates(docs: DataFrame, containment: float) -> DataFrame:
-    """One row per template: its words, their number and how many a line must hold."""
-    rows = [(i, label, sorted(set(text.split()))) for i, (label, text) in enumerate(TEMPLATES)]
-    return (docs.sparkSession.createDataFrame(rows, "template int, label string, words array<string>")
-            .withColumn("n", F.size("words"))
-            .withColumn("need", F.ceil(F.col("n") * F.lit(containment)).cast("int")))
+def similar_lines(lines: DataFrame, containment: float) -> DataFrame:
+    """Pairs of a line and a template it contains: ``line``, ``label``, ``share``.
 
-
-def similar_lines(lines: DataFrame, templates: DataFrame) -> DataFrame:
-    """Pairs of a line and a template it contains: ``line, template, label, share``.
-
-    ``lines`` has ``line`` and ``words``, its distinct words among those of the
-    templates.
+    ``line`` is an array: a line's distinct words among those of the templates.
     """
-    counts = lines.select(F.explode("words").alias("word")).groupBy("word").count()
-    words = templates.select(F.explode("words").alias("word")).distinct()
-    # The vocabulary of the templates, whatever the corpus: few rows in one window.
-    ranks = words.join(counts, "word", "left").select(
-        "word", F.row_number().over(Window.orderBy(F.coalesce("count", F.lit(0)), "word")).alias("rank"))
-    rank_of = ranks.agg(F.map_from_entries(F.collect_list(F.struct("word", "rank"))).alias("rank_of"))
-
-    def ranked(rows: DataFrame) -> DataFrame:
-        return (rows.join(F.broadcast(rank_of))
-                .withColumn("words", F.array_sort(F.transform("words", lambda w: F.col("rank_of")[w])))
-                .drop("rank_of"))
-
-    wanted = ranked(templates).withColumnRenamed("words", "template_words")
-    prefix = wanted.select("*", F.posexplode(F.slice("template_words", 1, F.col("n") - F.col("need") + 1)).alias("at", "word"))
-    least = templates.agg(F.min("need").alias("least"))
-    begun = (ranked(lines).join(F.broadcast(least)).where(F.size("words") >= F.col("least"))
-             .select("line", "words", F.posexplode(F.slice("words", 1, F.size("words") - F.col("least") + 1)).alias("line_at", "word")))
-    behind = F.least(F.col("n") - F.col("at"), F.size("words") - F.col("line_at"))
-    shared = F.size(F.array_intersect("words", "template_words"))
-    return (begun.join(prefix, "word")
-            .where((F.size("words") >= F.col("need")) & (behind + F.least("at", "line_at") >= F.col("need")))
-            .withColumn("shared", shared).where("shared >= need")
-            .select("line", "template", "label", (F.col("shared") / F.col("n")).alias("share")).distinct())
+    counts = lines.select(F.explode("line").alias("word")).groupBy("word").count()
+    # At most one row per word of the templates, whatever the corpus.
+    frequency = {r["word"]: r["count"] for r in counts.collect()}
+    order = sorted({w for _, text in TEMPLATES for w in text.split()}, key=lambda w: (frequency.get(w, 0), w))
+    rank = {word: i for i, word in enumerate(order)}
+    prefixes, least = [], len(order)
+    for label, text in TEMPLATES:
+        words = sorted({rank[w] for w in text.split()})
+        need = math.ceil(len(words) * containment)
+        least = min(least, need)
+        prefixes += [(word, at, label, words, len(words), need) for at, word in enumerate(words[:len(words) - need + 1])]
+    wanted = lines.sparkSession.createDataFrame(
+        prefixes, "word int, at int, label string, template array<int>, n int, need int")
+
+    rank_of = F.create_map(*(F.lit(x) for pair in rank.items() for x in pair))
+    words = F.array_sort(F.transform("line", lambda w: rank_of[w]))
+    begun = (lines.select("line", words.alias("words")).where(F.size("words") >= least)
+             .select("line", "words", F.posexplode(F.slice("words", 1, F.size("words") - least + 1)).alias("line_at", "word")))
+    # The first word they share lies at these places; the rest lies behind it.
+    reachable = F.least(F.col("n") - F.col("at"), F.size("words") - F.col("line_at")) + F.least("at", "line_at")
+    return (begun.join(wanted, "word").where((F.size("words") >= F.col("need")) & (reachable >= F.col("need")))
+            .withColumn("shared", F.size(F.array_intersect("words", "template"))).where("shared >= need")
+            .select("line", "label", (F.col("shared") / F.col("n")).alias("share")).distinct())
 
 
 def scan_licenses(docs: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
@@ -125,7 +116,6 @@ def scan_licenses(docs: DataFrame, containment: float = CONTAINMENT) -> DataFram
     adds those of the templates. ``score`` is 1 if a phrase occurs, else the
     largest share of a template that a line contains.
     """
-    templates = _templates(docs, containment)
     vocabulary = F.array(*(F.lit(w) for w in sorted({w for _, text in TEMPLATES for w in text.split()})))
     least = min(math.ceil(len(set(text.split())) * containment) for _, text in TEMPLATES)
     marked = reduce(or_, (F.contains("lower", F.lit(w)) for w in _marks(containment)))
@@ -143,10 +133,10 @@ def scan_licenses(docs: DataFrame, containment: float = CONTAINMENT) -> DataFram
                 F.array_compact(F.array(*(F.when(places > 0, label) for label, (places, _, _) in found.items())))
                 .alias("base"),
                 F.when(marked, F.filter(known, lambda words: F.size(words) >= least)).alias("lines")))
-    lines = rows.where(F.size("lines") > 0).select("doc_id", F.explode("lines").alias("words"))
+    lines = rows.where(F.size("lines") > 0).select("doc_id", F.explode("lines").alias("line"))
     # Equal lines are compared once, however many documents hold them.
-    held = similar_lines(lines.select(F.col("words").alias("line"), "words").distinct(), templates)
-    labelled = (lines.withColumnRenamed("words", "line").join(held, "line").groupBy("doc_id")
+    held = similar_lines(lines.select("line").distinct(), containment)
+    labelled = (lines.join(held, "line").groupBy("doc_id")
                 .agg(F.collect_set("label").alias("more"), F.max("share").alias("share")))
     joined = rows.alias("r").join(labelled.alias("l"), F.col("r.doc_id").eqNullSafe(F.col("l.doc_id")), "left")
     more = F.coalesce("more", F.array().cast("array<string>"))
