@@ -151,9 +151,13 @@ def plan_mix(rows: DataFrame, sources: str, weights: tuple[float, ...]) -> tuple
 
 
 def copies(rows: DataFrame, passes: DataFrame) -> DataFrame:
-    """``rows`` from ``measured`` with ``copies``, how often the mix takes each."""
+    """``rows`` from ``measured`` with ``copies``, how often the mix takes each.
+
+    ``passes`` has a row per pattern, all of which the driver has held already,
+    so it is small enough to go to every task.
+    """
     extra = (F.shiftrightunsigned("order", 1) <= F.col("cut")).cast("int")
-    return (rows.join(passes, "pattern").withColumn("copies", F.col("passes") + extra)
+    return (rows.join(F.broadcast(passes), "pattern").withColumn("copies", F.col("passes") + extra)
             .drop("passes", "cut", "pattern", "order"))
 
 

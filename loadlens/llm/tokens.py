@@ -14,7 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 
-MOST_WORDS = 1_000_000
+MOST_WORDS = 600_000
 LONGEST_WORD = 64
 END = b"\xff"  # stands for a word's end; no UTF-8 text has this byte
 

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 BITS = 20
 TRAINING_ROWS = 20_000
 PASSES = 3
-MOST_WORDS = 1_000_000
+MOST_WORDS = 300_000
 
 _PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
