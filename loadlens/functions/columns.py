@@ -46,21 +46,12 @@ def micros(ts: Column | str) -> Column:
     return F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
 
 
-def from_micros(us: Column) -> Column:
-    return F.timestamp_micros(us)
-
-
 def ceil_to_grid(ts: Column | str, every_us: int) -> Column:
     """Smallest epoch-aligned multiple of ``every_us`` at or after ``ts``, in micros."""
     us = micros(ts)
     return F.ceil(us / F.lit(every_us)).cast("bigint") * F.lit(every_us)
 
 
-def floor_to_grid(ts: Column | str, every_us: int) -> Column:
-    us = micros(ts)
-    return F.floor(us / F.lit(every_us)).cast("bigint") * F.lit(every_us)
-
-
 def seconds_between(later: Column | str, earlier: Column | str) -> Column:
     """``later - earlier`` in seconds (double); NULL when either is NULL."""
     return (micros(later) - micros(earlier)) / F.lit(float(MICROS))
@@ -94,15 +85,6 @@ def nan_to_null(c: Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-def null_if_zero(c: Column) -> Column:
-    return F.when(c != 0, c)
-
-
-def to_double(text: Column) -> Column:
-    """Text to double; unparsable text gives NULL instead of an error."""
-    return text.try_cast("double")
-
-
 def to_integer_value(text: Column, type_: str = "bigint") -> Column:
     """Integer field that may be written with a decimal point (``100.0``)."""
     as_double = text.try_cast("double")

@@ -159,11 +159,13 @@ def step_timing(readiness: DataFrame, release: DataFrame, completion: DataFrame)
 
 def approx_quantiles(df: DataFrame, keys: list[str], value: str,
                      probs=(0.5, 0.9, 0.99), accuracy: int = 10000) -> DataFrame:
-    """Exact count and approximate quantiles (rank error about n / accuracy)."""
-    v = df.filter(F.col(value).isNotNull())
+    """Exact count and approximate quantiles (rank error about n / accuracy).
+
+    NULL values do not count; a group without others has NULL quantiles.
+    """
     q = F.percentile_approx(F.col(value).cast("double"), list(probs), accuracy)
     names = ["q" + str(int(round(p * 100))) for p in probs]
-    out = v.groupBy(*keys).agg(F.count("*").alias("n"), q.alias("_q"))
+    out = df.groupBy(*keys).agg(F.count(value).alias("n"), q.alias("_q"))
     return out.select(*keys, "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 

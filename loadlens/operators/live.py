@@ -33,18 +33,20 @@ def gate_live_rows(live: DataFrame, autoscaled: str = "autoscaled") -> DataFrame
     return live.filter(F.coalesce(F.col("mode") != autoscaled, F.lit(True)) | complete)
 
 
-def step_stats(ticks: DataFrame, signals: DataFrame) -> DataFrame:
+def step_stats(steps: DataFrame, ticks: DataFrame, signals: DataFrame) -> DataFrame:
     """Mean and population spread of overhead and GPU utilization per step.
 
     Uses every tick, before gating; NULL and zero samples are excluded from
-    each measure separately.
+    each measure separately. Steps too short for a tick have counts of 0.
     """
     j = ticks.select(*STEP, "t").join(
         signals.select("run_id", "t", "envoy_overhead", "gpu_util"), ["run_id", "t"], "left")
     over = F.when(F.col("envoy_overhead") != 0, F.col("envoy_overhead"))
     gpu = F.when(F.col("gpu_util") != 0, F.col("gpu_util"))
-    return (j.groupBy(*STEP)
-            .agg(F.count(over).alias("n_overhead"), F.avg(over).alias("envoy_overhead_avg"),
+    stats = (j.groupBy(*STEP)
+             .agg(F.count(over).alias("n_overhead"), F.avg(over).alias("envoy_overhead_avg"),
                  F.stddev_pop(over).alias("envoy_overhead_std"),
                  F.count(gpu).alias("n_gpu"), F.avg(gpu).alias("gpu_util_avg"),
                  F.stddev_pop(gpu).alias("gpu_util_std")))
+    return (steps.select(*STEP).distinct().join(stats, STEP, "left")
+            .fillna(0, ["n_overhead", "n_gpu"]))

@@ -70,11 +70,9 @@ def logs_to_results(logs: DataFrame, plan_steps: DataFrame,
     return out.select(*RESULT_COLUMNS)
 
 
-def validate_client_logs(logs: DataFrame) -> DataFrame:
-    """Classify each collected log as usable or not, and why."""
-    one = logs.dropDuplicates(["log_id"])
-    parsed = parse_log_figures(one.select("log_id", "run_id", "pod_name", "log_text"),
-                               keep_matches=True)
+def classify_logs(logs: DataFrame) -> DataFrame:
+    """``logs`` with ``status``, whether each is usable or why not, and ``n_figures``."""
+    parsed = parse_log_figures(logs, keep_matches=True)
     n_fig = sum((F.col(c).isNotNull().cast("int") for c in FIGURE_COLUMNS), F.lit(0))
     bad_number = F.lit(False)
     for c in FIGURE_COLUMNS:
@@ -88,7 +86,17 @@ def validate_client_logs(logs: DataFrame) -> DataFrame:
               .when(F.col("n_figures") < len(FIGURE_COLUMNS), "partial")
               .otherwise("ok"))
     return (parsed.withColumn("n_figures", n_fig.cast("int"))
-            .select("log_id", "run_id", "pod_name", status.alias("status"), "n_figures"))
+            .select(*logs.columns, status.alias("status"), "n_figures"))
+
+
+def validate_client_logs(logs: DataFrame) -> DataFrame:
+    """Classify each collected log as usable or not, and why.
+
+    Texts are parsed where they are read; only the verdicts are compared to
+    drop logs delivered twice.
+    """
+    return (classify_logs(logs).select("log_id", "run_id", "pod_name", "status", "n_figures")
+            .dropDuplicates(["log_id"]))
 
 
 def error_log_pods(logs: DataFrame) -> DataFrame:

@@ -105,29 +105,28 @@ def dedupe_series_samples(samples: DataFrame, drop_nan: bool = False,
 SERIES_KEYS = ["run_id", "family", "metric", "series_key"]
 
 
-def with_previous(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Adds ``prev_ts`` and ``prev_<c>``: the series' previous sample, in ts order.
+def consecutive_samples(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Each sample that has a predecessor in its series, with ``prev_ts`` and ``prev_<c>``.
 
-    ``df`` comes from :func:`dedupe_series_samples`. Within a chunk the
-    previous row is a window ``lag``; the first row of a chunk takes the last
-    row of the nearest earlier chunk of its series, read from a summary with
-    one row per chunk.
+    ``df`` comes from :func:`dedupe_series_samples`. Pairs inside a chunk come
+    from a window; those across chunks from a summary with one row per chunk,
+    its first and last sample.
     """
     chunk = SERIES_KEYS + ["_chunk"]
-    local = Window.partitionBy(*chunk).orderBy("ts")
     names = ["ts"] + cols
-    out = df
-    for c in names:
-        out = out.withColumn("_l_" + c, F.lag(c).over(local))
-    summary = out.groupBy(*chunk).agg(
-        F.max_by(F.struct(*[F.col(c) for c in names]), "ts").alias("_last"))
-    across = Window.partitionBy(*SERIES_KEYS).orderBy("_chunk")
-    summary = summary.select(*chunk, F.lag("_last").over(across).alias("_before"))
-    out = out.join(summary, chunk).withColumn("_first", F.col("_l_ts").isNull())
-    for c in names:
-        out = out.withColumn("prev_" + c, F.when(F.col("_first"), F.col("_before." + c))
-                             .otherwise(F.col("_l_" + c)))
-    return out.drop("_before", "_first", *["_l_" + c for c in names])
+    sample = F.struct(*names)
+
+    def pairs(rows: DataFrame) -> DataFrame:
+        return rows.filter(F.col("_prev").isNotNull()).select(
+            *SERIES_KEYS, *(F.col("_now." + c).alias(c) for c in names),
+            *(F.col("_prev." + c).alias("prev_" + c) for c in names))
+
+    local = Window.partitionBy(*chunk).orderBy("metric", "ts")
+    inside = df.select(*SERIES_KEYS, sample.alias("_now"), F.lag(sample).over(local).alias("_prev"))
+    ends = df.groupBy(*chunk).agg(F.min_by(sample, "ts").alias("_now"), F.max_by(sample, "ts").alias("_last"))
+    series = Window.partitionBy(*SERIES_KEYS).orderBy("_chunk")
+    across = ends.select(*SERIES_KEYS, "_now", F.lag("_last").over(series).alias("_prev"))
+    return pairs(inside).unionByName(pairs(across))
 
 
 def _reset_delta(prev: Column, value: Column) -> Column:
@@ -428,7 +427,7 @@ def curate_samples(samples: DataFrame) -> tuple[DataFrame, DataFrame]:
 def counter_resets(samples: DataFrame, chunk_s: float = CHUNK_S) -> DataFrame:
     """Every drop of a cumulative counter, with the sample before it."""
     counters = F.col("metric").endswith("_sum") | F.col("metric").endswith("_count")
-    s = with_previous(dedupe_series_samples(samples.filter(counters), drop_nan=True,
+    s = consecutive_samples(dedupe_series_samples(samples.filter(counters), drop_nan=True,
                                             chunk_s=chunk_s), ["value"])
     return (s.filter(F.col("value") < F.col("prev_value"))
             .select("run_id", "metric", labels_from_key("series_key").alias("labels"), "ts",
@@ -437,7 +436,7 @@ def counter_resets(samples: DataFrame, chunk_s: float = CHUNK_S) -> DataFrame:
 
 def scrape_gaps(samples: DataFrame, max_gap_s: float = 30.0) -> DataFrame:
     """Stretches longer than ``max_gap_s`` between consecutive scrapes of a series."""
-    s = with_previous(dedupe_series_samples(samples, keep_null=True), [])
+    s = consecutive_samples(dedupe_series_samples(samples, keep_null=True), [])
     gap_s = (micros("ts") - micros("prev_ts")) / F.lit(float(MICROS))
     return (s.withColumn("gap_s", gap_s)
             .filter(F.col("gap_s") > F.lit(float(max_gap_s)))
@@ -445,15 +444,15 @@ def scrape_gaps(samples: DataFrame, max_gap_s: float = 30.0) -> DataFrame:
                     F.col("prev_ts").alias("gap_start"), F.col("ts").alias("gap_end"), "gap_s"))
 
 
-def approx_distinct_series(samples: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog estimates of distinct series and distinct pods per run.
+def approx_distinct_series(samples: DataFrame, lg_size: int = 14) -> DataFrame:
+    """Estimates of distinct series and distinct pods per run.
 
-    One sketch of 2^16 registers per run and estimate: with a few pods a
-    single register collision already costs one unit, so the sketch is sized
-    to keep such collisions rare while staying a few tens of kilobytes.
+    One HyperLogLog sketch of 2 ** ``lg_size`` buckets per run and estimate
+    (about 1% error); it counts the first few hundred values almost exactly.
     """
+    def distinct(value):
+        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_size)), F.lit(0)).cast("double")
+
     series_hash = F.xxhash64(F.col("metric"), label_key("labels"))
-    return (samples.groupBy("run_id")
-            .agg(F.approx_count_distinct(series_hash, rsd).cast("double").alias("approx_series"),
-                 F.approx_count_distinct(label("labels", "pod"), rsd).cast("double")
-                 .alias("approx_pods")))
+    return samples.groupBy("run_id").agg(distinct(series_hash).alias("approx_series"),
+                                         distinct(label("labels", "pod")).alias("approx_pods"))

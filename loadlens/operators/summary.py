@@ -69,14 +69,10 @@ def sequence_summary_all_runs(reps: DataFrame) -> DataFrame:
 
 def classify(df: DataFrame, labels: DataFrame, fixed_prefix: str = "fixed_",
              autoscaled_key: str = "autoscaled") -> DataFrame:
-    """Adds family, server count and display label to rows with a ``sequence``.
-
-    The label lookup is a fixed-size table of display names, so it is
-    broadcast; it never grows with the data.
-    """
+    """Adds family, server count and display label to rows with a ``sequence``."""
     seq = F.col("sequence")
     lab = labels.select("sequence", F.col("label").alias("_label"))
-    out = df.join(F.broadcast(lab), "sequence", "left")
+    out = df.join(lab, "sequence", "left")
     return (out.withColumn("family", sequence_family(seq, fixed_prefix, autoscaled_key))
             .withColumn("n_servers", sequence_servers(seq, fixed_prefix))
             .withColumn("label", F.coalesce(F.col("_label"), seq)).drop("_label"))

@@ -74,10 +74,8 @@ def publish_merged_results(spark: SparkSession, root: str, out: str) -> DataFram
 
 def quarantine_client_logs(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Write every log whose status is not ``ok`` with its status."""
-    logs = Tables(spark, root).client_logs
-    status = G.validate_client_logs(logs).filter(F.col("status") != "ok")
-    bad = (logs.dropDuplicates(["log_id"])
-           .join(status.select("log_id", "status", "n_figures"), "log_id"))
+    bad = (G.classify_logs(Tables(spark, root).client_logs).filter(F.col("status") != "ok")
+           .dropDuplicates(["log_id"]))
     K.write_partitioned(bad, out, ["run_id", "status"])
     return bad
 

@@ -290,12 +290,10 @@ def archived_tradeoff_as_plotted(spark: SparkSession, root: str) -> DataFrame:
 def latest_run_report(spark: SparkSession, root: str,
                       keys: list[str] | None = None) -> DataFrame:
     """Archived trade-off of the newest run, for the requested sequences in order."""
-    w = Workload(spark, root)
-    report = M.tradeoff(w.archived_repetitions(), w.tables.sequence_labels)
-    newest = w.archived_results.select("run_id").union(w.archived_live.select("run_id")).agg(
-        F.max("run_id").alias("run_id"))
-    # The newest-run side is a single aggregated row.
-    report = report.join(F.broadcast(newest), "run_id")
+    tables = Tables(spark, root)
+    lines = A.lines_of_newest_run(tables.archive_lines)
+    reps = M.repetition_summary(A.import_results(lines)[0], A.import_live(lines)[0], "avg_latency_us")
+    report = M.tradeoff(reps, tables.sequence_labels)
     return M.order_report(report, keys or DEFAULT_REPORT_KEYS)
 
 

@@ -1,8 +1,9 @@
--- uses: _ticks, _signals
+-- uses: _ended, _ticks, _signals
 WITH j AS (
-  SELECT k.run_id, k.sequence, k.repetition, k.step_idx,
+  SELECT e.run_id, e.sequence, e.repetition, e.step_idx,
          nullif(s.envoy_overhead, 0) AS o, nullif(s.gpu_util, 0) AS g
-  FROM _ticks k LEFT JOIN _signals s ON s.run_id = k.run_id AND s.t = k.t
+  FROM _ended e LEFT JOIN _ticks k USING (run_id, sequence, repetition, step_idx)
+       LEFT JOIN _signals s ON s.run_id = k.run_id AND s.t = k.t
 )
 SELECT run_id, sequence, repetition, step_idx,
        count(o) AS n_overhead, avg(o) AS envoy_overhead_avg, stddev_pop(o) AS envoy_overhead_std,

@@ -129,7 +129,7 @@ class Workload:
 
     @cached_property
     def step_stats(self) -> DataFrame:
-        return L.step_stats(self.ticks, self.signals)
+        return L.step_stats(self.steps, self.ticks, self.signals)
 
     # ---------------------------------------------------------- results
 

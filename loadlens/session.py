@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. Timestamps are compared as UTC instants, and
 # AQE re-plans joins and coalesces shuffle partitions from runtime sizes.
@@ -20,11 +21,19 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str = "local[*]", app: str = "loadlens",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the package defaults applied."""
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with the package defaults applied.
+
+    ``shuffle_partitions`` defaults to 8 in local mode. Elsewhere the
+    cluster's own setting stands: adaptive execution merges partitions but
+    never adds any, so a small number would bound every shuffle.
+    """
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions is None and master.startswith("local"):
+        shuffle_partitions = 8
+    if shuffle_partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     # Windowed series work is compute-heavy per shuffled byte (each sample
     # serves six windows), so AQE must not merge small shuffles into a few
     # large tasks: keep partitions down to 256 KiB when coalescing.
@@ -41,14 +50,16 @@ def build_session(master: str = "local[*]", app: str = "loadlens",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to a shared file system path. Only when it
-    is unset (local runs and tests) a fresh scratch folder is created and
-    registered, so later calls in the same session reuse it.
+    On a cluster this must be set to a path on shared storage. Only in local
+    mode, where one process does everything, a fresh scratch folder stands in
+    for it; later calls in the same session reuse that folder.
     """
     sc = spark.sparkContext
     current = sc.getConf().get("spark.checkpoint.dir", None)
     if current:
         return current.rstrip("/")
+    if not re.match(r"local(\[|$)", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if _LOCAL_ROOT.get(id(sc)) is None:
         _LOCAL_ROOT[id(sc)] = tempfile.mkdtemp(prefix="loadlens-ckpt-")
         sc.setCheckpointDir(_LOCAL_ROOT[id(sc)])
@@ -58,7 +69,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 _LOCAL_ROOT: dict[int, str] = {}
 
 
-def scratch_folder(spark: SparkSession, name: str) -> str:
-    """A new folder under the checkpoint root for one job's state or output."""
-    import uuid
-    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+def stored(df: DataFrame) -> DataFrame:
+    """The rows, computed once and written to the session's checkpoint folder.
+
+    Later steps read those files, so neither a second use nor a lost executor
+    computes the rows again.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()

@@ -40,6 +40,7 @@ LIVE_WIDTH = 6
 
 RESULTS_PATH = r"([^/]+)/([^/]+)/results_rep(\d+)\.csv$"
 LIVE_PATH = r"([^/]+)/([^/]+)/live_metrics_rep(\d+)\.csv$"
+ANY_PATH = r"([^/]+)/[^/]+/(?:results|live_metrics)_rep\d+\.csv$"
 CATALOGUE_PATH = r"(?:^|/)(multiseq_(\d{8})_(\d{6}))/([^/]+)/(results|live_metrics)_rep(\d+)\.csv$"
 
 
@@ -108,6 +109,18 @@ def run_catalogue(lines: DataFrame) -> DataFrame:
         "n_lines", "n_data_lines")
 
 
+def lines_of_newest_run(lines: DataFrame) -> DataFrame:
+    """Lines of the run with the greatest id among the archived paths.
+
+    Run ids carry their start time. A newest run whose files hold only headers
+    is still the newest.
+    """
+    run_id = F.regexp_extract("path", ANY_PATH, 1)
+    newest = lines.filter(F.col("path").rlike(ANY_PATH)).agg(F.max(run_id)).first()[0]
+    # The first condition can skip files and row groups, the second is exact.
+    return lines.filter(F.col("path").contains(newest or "") & (run_id == F.lit(newest)))
+
+
 def read_csv_tree(spark, root: str, kind: str) -> DataFrame:
     """Read a tree of archived CSV files from a file system into archive lines.
 
