@@ -92,6 +92,18 @@ def steps(step_log: DataFrame, plans: DataFrame) -> DataFrame:
         "restart_servers")
 
 
+def _outcome():
+    """How a job ended, by one snapshot and its step's ``n_clients``; NULL while it runs."""
+    ok = F.coalesce(F.col("succeeded"), F.lit(0)) == F.col("n_clients")
+    bad = F.coalesce(F.col("failed"), F.lit(0)) >= F.col("n_clients")
+    return F.when(ok, F.lit("succeeded")).when(bad, F.lit("failed"))
+
+
+def finished_snapshots(step_snapshots: DataFrame) -> DataFrame:
+    """Job snapshots, joined to their steps, that show the job's end; adds ``outcome``."""
+    return step_snapshots.withColumn("outcome", _outcome()).filter(F.col("outcome").isNotNull())
+
+
 def job_completion(step_df: DataFrame, job_status: DataFrame) -> DataFrame:
     """When each step's job completed, how, and its last snapshot.
 
@@ -100,10 +112,8 @@ def job_completion(step_df: DataFrame, job_status: DataFrame) -> DataFrame:
     """
     js = job_status.select("run_id", "job_name", "ts", "succeeded", "failed")
     j = step_df.join(js, ["run_id", "job_name"], "left")
-    ok = F.coalesce(F.col("succeeded"), F.lit(0)) == F.col("n_clients")
-    bad = F.coalesce(F.col("failed"), F.lit(0)) >= F.col("n_clients")
-    done_ts = F.when(ok | bad, F.col("ts"))
-    outcome = F.when(ok, F.lit("succeeded")).otherwise(F.lit("failed"))
+    outcome = _outcome()
+    done_ts = F.when(outcome.isNotNull(), F.col("ts"))
     keep = [c for c in step_df.columns if c not in STEP]
     agg = (j.groupBy(*STEP)
            .agg(*[F.first(c).alias(c) for c in keep],

@@ -7,10 +7,11 @@ job here:
 
 1. receives one micro-batch of an *envelope* stream (the input streams
    unioned, one struct column per kind),
-2. lands each kind idempotently under ``landing/<kind>/batch_id=<n>``,
-   partitioned by hour so later reads prune by time,
-3. advances its event-time watermark (largest event time seen minus the
-   delay) and records it under ``progress/batch_id=<n>``,
+2. lands each kind idempotently under ``landing/<kind>/hour=<h>/batch=<n>``,
+   so later reads open only the hours they need,
+3. closes event time up to the delay before the newest row of the stream that
+   lags most, and records it under ``progress/batch_id=<n>``; a stream that has
+   delivered nothing yet holds everything open,
 4. runs the batch operators over the landed rows of the newly closed time
    range only and writes the result under ``<output>/batch_id=<n>``.
 
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadlens.functions.columns import MICROS, micros
-from loadlens.sources.sinks import path_exists
+from loadlens.sources.sinks import child_folders, path_exists, write_partitioned
 
 HOUR_US = 3600 * MICROS
 
@@ -57,9 +58,6 @@ def envelope(streams: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     return out
 
 
-
-
-
 class IncrementalJob:
     """Lands an envelope stream and emits results for newly closed event time.
 
@@ -83,13 +81,13 @@ class IncrementalJob:
 
     # ------------------------------------------------------------ state
 
-    def _progress_before(self, batch_id: int) -> tuple[int | None, int | None]:
-        path = f"{self.state_dir}/progress"
+    def _progress_before(self, batch_id: int) -> tuple[dict[str, int], int | None]:
+        """Newest event time per kind and the closed time, as of the batch before."""
+        path = f"{self.state_dir}/progress/batch_id={batch_id - 1}"
         if not path_exists(self.spark, path):
-            return None, None
-        row = (self.spark.read.parquet(path).filter(F.col("batch_id") < batch_id)
-               .agg(F.max("max_event_us").alias("m"), F.max("closed_us").alias("c")).first())
-        return row["m"], row["c"]
+            return {}, None
+        row = self.spark.read.schema("newest map<string,long>, closed_us long").parquet(path).first()
+        return row["newest"], row["closed_us"]
 
     def landed(self) -> "Landed":
         return Landed(self.spark, f"{self.state_dir}/landing", self.schemas, self.ts_columns)
@@ -105,29 +103,23 @@ class IncrementalJob:
             batch.unpersist()
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
         for kind in self.schemas:
             rows = batch.filter(F.col("kind") == kind).select(f"{kind}.*")
-            ts = self.ts_columns[kind]
-            (rows.withColumn("hour", F.floor(micros(ts) / F.lit(HOUR_US)).cast("bigint"))
-             .write.mode("overwrite").partitionBy("hour")
-             .parquet(f"{self.state_dir}/landing/{kind}/batch_id={batch_id}"))
-        seen = batch.agg(F.max(micros("event_ts")).alias("m")).first()["m"]
-        prev_max, prev_closed = self._progress_before(batch_id)
-        max_event = max([v for v in (seen, prev_max) if v is not None], default=None)
-        closed = prev_closed
-        if max_event is not None:
-            hi = (max_event - self.delay_us) // self.grid_us * self.grid_us
-            lo = prev_closed if prev_closed is not None else None
-            if lo is None or hi > lo:
-                out = self.compute(self.landed(), lo, hi)
+            hour = F.floor(micros(self.ts_columns[kind]) / F.lit(HOUR_US)).cast("bigint")
+            write_partitioned(rows.withColumns({"hour": hour, "batch": F.lit(batch_id)}),
+                              f"{self.state_dir}/landing/{kind}", ["hour", "batch"])
+        newest, closed = self._progress_before(batch_id)
+        for row in batch.groupBy("kind").agg(F.max(micros("event_ts")).alias("us")).collect():
+            newest[row["kind"]] = max(row["us"], newest.get(row["kind"], row["us"]))
+        if len(newest) == len(self.schemas):
+            hi = (min(newest.values()) - self.delay_us) // self.grid_us * self.grid_us
+            if closed is None or hi > closed:
+                out = self.compute(self.landed(), closed, hi)
                 if out is not None:
                     out.write.mode("overwrite").parquet(f"{self.output_dir}/batch_id={batch_id}")
                 closed = hi
-        (spark.createDataFrame([(batch_id, max_event, closed)],
-                               "batch_id long, max_event_us long, closed_us long")
-         .drop("batch_id").coalesce(1)
-         .write.mode("overwrite").parquet(f"{self.state_dir}/progress/batch_id={batch_id}"))
+        (self.spark.createDataFrame([(newest, closed)], "newest map<string,long>, closed_us long")
+         .coalesce(1).write.mode("overwrite").parquet(f"{self.state_dir}/progress/batch_id={batch_id}"))
 
     def start(self, streams: dict[str, DataFrame], checkpoint: str, available_now: bool = True,
               processing_time: str | None = None):
@@ -162,13 +154,17 @@ class Landed:
     def read(self, kind: str, lo_us: int | None = None, hi_us: int | None = None) -> DataFrame:
         """Landed rows of ``kind`` with ``lo_us < event time <= hi_us`` (bounds optional)."""
         path = f"{self.root}/{kind}"
-        if not path_exists(self.spark, path):
+        hours = [int(name.removeprefix("hour=")) for name in child_folders(self.spark, path, "hour=*")]
+        hours = [h for h in hours if (lo_us is None or h >= lo_us // HOUR_US)
+                 and (hi_us is None or h <= hi_us // HOUR_US)]
+        if not hours:
             return self.spark.createDataFrame([], self.schemas[kind])
-        df = self.spark.read.option("basePath", path).parquet(path)
+        df = (self.spark.read.schema(self.schemas[kind]).option("basePath", path)
+              .parquet(*(f"{path}/hour={h}" for h in hours)))
         ts = micros(self.ts_columns[kind])
         cond: Column = F.lit(True)
         if lo_us is not None:
-            cond = cond & (F.col("hour") >= lo_us // HOUR_US) & (ts > F.lit(lo_us))
+            cond = cond & (ts > F.lit(lo_us))
         if hi_us is not None:
-            cond = cond & (F.col("hour") <= hi_us // HOUR_US) & (ts <= F.lit(hi_us))
+            cond = cond & (ts <= F.lit(hi_us))
         return df.filter(cond).select(*self.schemas[kind].fieldNames())
