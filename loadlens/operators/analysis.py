@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadlens.functions.columns import FIGURE_COLUMNS, seconds_between, sequence_family
+from loadlens.functions.columns import MICROS, FIGURE_COLUMNS, micros, seconds_between, sequence_family
 from loadlens.operators.steps import STEP
 
 
@@ -260,3 +260,29 @@ def proxy_balance(pod_times: DataFrame, family: str = "envoy_http_downstream_rq_
                  F.stddev_pop("pod_ms").alias("_sd"))
             .withColumn("cv", F.when(F.col("mean_ms") != 0, F.col("_sd") / F.col("mean_ms")))
             .drop("_sd"))
+
+
+def warmup_duration(ended: DataFrame, release: DataFrame, ticks: DataFrame, latency: DataFrame,
+                    band: float = 0.1, hold_s: float = 30.0) -> DataFrame:
+    """Seconds from load start until each step's total latency settles.
+
+    Latency has settled at the first poll from which it stays within ``band``
+    of the step's steady state for ``hold_s``. The steady state is the median
+    over the later half of the load. What is undefined is NULL.
+    """
+    hold = int(round(hold_s * MICROS))
+    steps = ended.select(*STEP, "ended_at").join(release.select(*STEP, "released_at"), STEP, "left")
+    start, end, at = micros("released_at"), micros("ended_at"), micros("t")
+    points = (ticks.select(*STEP, "t").join(steps, STEP).join(latency.select("run_id", "t", "total_latency"), ["run_id", "t"])
+              .filter(F.col("total_latency").isNotNull() & (F.col("t") >= F.col("released_at"))))
+    step = Window.partitionBy(*STEP)
+    steady = F.median(F.when(2 * (at - start) >= end - start, F.col("total_latency"))).over(step)
+    off = F.abs(F.col("total_latency") - F.col("steady_latency")) > F.lit(band) * F.col("steady_latency")
+    ahead = step.orderBy(at).rangeBetween(0, hold - 1)
+    settled = (points.withColumn("steady_latency", steady)
+               .withColumn("_off", F.max(off).over(ahead))
+               .groupBy(*STEP).agg(F.first("steady_latency").alias("steady_latency"),
+                                   F.min(F.when(~F.col("_off") & (at + hold <= end), F.col("t"))).alias("settled_at")))
+    return (steps.join(settled, STEP, "left")
+            .select(*STEP, "released_at", "steady_latency", "settled_at",
+                    seconds_between("settled_at", "released_at").alias("warmup_s")))

@@ -444,6 +444,33 @@ def scrape_gaps(samples: DataFrame, max_gap_s: float = 30.0) -> DataFrame:
                     F.col("prev_ts").alias("gap_start"), F.col("ts").alias("gap_end"), "gap_s"))
 
 
+def counter_health(samples: DataFrame) -> DataFrame:
+    """Samples, NaN samples, resets and scrape gaps per counter series and UTC hour.
+
+    Resets and gaps are found along whole series and count in the hour of the
+    reset and of the gap's start. All findings are summed in one aggregation.
+    """
+    counters = samples.filter(F.col("metric").endswith("_sum") | F.col("metric").endswith("_count"))
+    scraped = (with_series_key(counters).groupBy("run_id", "metric", "series_key", "ts")
+               .agg(F.max(F.coalesce(F.isnan("value"), F.lit(False)).cast("int")).alias("nan")))
+    none = F.lit(0)
+
+    def found(rows: DataFrame, key, ts: str, n_samples=none, n_nan=none, n_resets=none, n_gaps=none,
+              gap_s=F.lit(0.0)) -> DataFrame:
+        hour = F.timestamp_micros(F.floor(micros(ts) / F.lit(3600 * MICROS)) * F.lit(3600 * MICROS))
+        return rows.select("run_id", "metric", key.alias("series_key"), hour.alias("hour"),
+                           n_samples.alias("n_samples"), n_nan.alias("n_nan"), n_resets.alias("n_resets"),
+                           n_gaps.alias("n_gaps"), gap_s.alias("gap_s"))
+
+    one = F.lit(1)
+    events = (found(scraped, F.col("series_key"), "ts", n_samples=one, n_nan=F.col("nan"))
+              .unionByName(found(counter_resets(counters), label_key("labels"), "ts", n_resets=one))
+              .unionByName(found(scrape_gaps(counters), label_key("labels"), "gap_start", n_gaps=one, gap_s=F.col("gap_s"))))
+    sums = ["n_samples", "n_nan", "n_resets", "n_gaps", "gap_s"]
+    return (events.groupBy("run_id", "metric", "series_key", "hour").agg(*(F.sum(c).alias(c) for c in sums))
+            .select("run_id", "metric", labels_from_key("series_key").alias("labels"), "hour", *sums))
+
+
 def approx_distinct_series(samples: DataFrame, lg_size: int = 14) -> DataFrame:
     """Estimates of distinct series and distinct pods per run.
 

@@ -430,3 +430,14 @@ def run_regressions(spark: SparkSession, root: str) -> DataFrame:
 def proxy_balance(spark: SparkSession, root: str) -> DataFrame:
     """Spread of mean request time across the proxy pods under test."""
     return N.proxy_balance(Workload(spark, root).pod_times)
+
+
+def counter_health(spark: SparkSession, root: str) -> DataFrame:
+    """How trustworthy each counter series is, hour by hour."""
+    return S.counter_health(Tables(spark, root).metric_samples)
+
+
+def warmup_duration(spark: SparkSession, root: str) -> DataFrame:
+    """How long each step's latency takes to settle after load starts."""
+    w = Workload(spark, root)
+    return N.warmup_duration(w.ended, w.release_times, w.ticks, w.total_latency)
