@@ -146,7 +146,7 @@ def test_step_stats_excludes_zero_and_missing(spark):
                                   "run_id string, sequence string, repetition int, step_idx int, t timestamp")
     sig = spark.createDataFrame([("r", at(i * 5), None, v, v) for i, v in enumerate([2.0, 4.0, 0.0, None])],
                                 "run_id string, t timestamp, total_latency double, envoy_overhead double, gpu_util double")
-    r = L.step_stats(ticks, sig).collect()[0]
+    r = L.step_stats(ticks, ticks, sig).collect()[0]
     assert r["n_overhead"] == 2 and r["envoy_overhead_avg"] == 3.0 and r["envoy_overhead_std"] == 1.0
 
 
