@@ -10,8 +10,8 @@ the template's first m - n + 1 in that order (prefix), enough template words in
 all (length), and enough of both behind the first word they share (position).
 
 Text is lower-cased; words are runs of letters, digits and all non-ASCII
-characters. Null and empty texts have no words. Rows that share a ``doc_id``
-share the labels the join finds in any of them. An empty table gives no rows.
+characters. Null and empty texts have no words. Every row gets the labels of its
+own text, also where ids repeat or are null. An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -126,22 +126,22 @@ def scan_licenses(docs: DataFrame, containment: float = CONTAINMENT) -> DataFram
     rows = stored(
         docs.select("doc_id", F.lower(F.coalesce("text", F.lit(""))).alias("lower"))
         .select("doc_id", "lower", plain.alias("plain"))
-        .select("doc_id", F.when(F.col("plain") == "  ", 0).otherwise(spaces - 1).cast("long").alias("n_words"),
+        .select("doc_id", F.monotonically_increasing_id().alias("row"),
+                F.when(F.col("plain") == "  ", 0).otherwise(spaces - 1).cast("long").alias("n_words"),
                 reduce(add, (places for places, _, _ in found.values())).alias("n_base"),
                 F.least(*(first for _, first, _ in found.values())).cast("long").alias("first_word"),
                 F.greatest(*(last for _, _, last in found.values())).cast("long").alias("last_word"),
                 F.array_compact(F.array(*(F.when(places > 0, label) for label, (places, _, _) in found.items())))
                 .alias("base"),
                 F.when(marked, F.filter(known, lambda words: F.size(words) >= least)).alias("lines")))
-    lines = rows.where(F.size("lines") > 0).select("doc_id", F.explode("lines").alias("line"))
+    lines = rows.where(F.size("lines") > 0).select("row", F.explode("lines").alias("line"))
     # Equal lines are compared once, however many documents hold them.
     held = similar_lines(lines.select("line").distinct(), containment)
-    labelled = (lines.join(held, "line").groupBy("doc_id")
+    labelled = (lines.join(held, "line").groupBy("row")
                 .agg(F.collect_set("label").alias("more"), F.max("share").alias("share")))
-    joined = rows.alias("r").join(labelled.alias("l"), F.col("r.doc_id").eqNullSafe(F.col("l.doc_id")), "left")
     more = F.coalesce("more", F.array().cast("array<string>"))
-    return joined.select(
-        "r.doc_id", "n_words", "n_base", "first_word", "last_word",
+    return rows.join(labelled, "row", "left").select(
+        "doc_id", "n_words", "n_base", "first_word", "last_word",
         F.array_join(F.array_sort(F.array_distinct("base")), ",").alias("base_labels"),
         F.array_join(F.array_sort(F.array_union("base", more)), ",").alias("labels"),
         F.when(F.col("n_base") > 0, 1.0).otherwise(F.coalesce("share", F.lit(0.0))).alias("score"))

@@ -12,7 +12,7 @@ cut inside a pattern is found from sums over hash ranges and the rows of one
 range, so a pattern that holds most of the corpus is never ordered as a whole.
 
 Null and empty texts have size 0. A null source is a source of its own. Rows
-that repeat a ``doc_id`` get the same number of copies. An empty table gives no
+alike in id and text get the same number of copies. An empty table gives no
 rows.
 """
 
@@ -21,7 +21,7 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Hashable
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from loadlens.session import stored
 
@@ -95,6 +95,11 @@ def _augmenting_path(start, flow: dict, room: dict, users: dict) -> list | None:
     return None
 
 
+def seeded_order(seed: int) -> Column:
+    """A document's place in the order; its text tells rows without an id apart."""
+    return F.xxhash64(F.lit(seed), "doc_id", "text")
+
+
 def measured(docs: DataFrame, sources: str, seed: int) -> DataFrame:
     """``docs`` with each row's size in words, membership pattern and place in the seeded order."""
     return docs.withColumns({
@@ -102,7 +107,7 @@ def measured(docs: DataFrame, sources: str, seed: int) -> DataFrame:
         "size": (F.size(F.split(F.concat(F.lit("x "), F.coalesce("text", F.lit("")), F.lit(" x")), SPACE)) - 2)
         .cast("long"),
         "pattern": F.to_json(F.array_sort(F.array_distinct(sources)), {"ignoreNullFields": "false"}),
-        "order": F.xxhash64(F.lit(seed), "doc_id")})
+        "order": seeded_order(seed)})
 
 
 def plan_mix(rows: DataFrame, sources: str, weights: tuple[float, ...]) -> tuple[DataFrame, DataFrame]:
@@ -139,10 +144,12 @@ def plan_mix(rows: DataFrame, sources: str, weights: tuple[float, ...]) -> tuple
             .withColumn("before", F.coalesce(F.sum("size").over(before), F.lit(0)))
             .join(passes, "pattern").where("before < rest and before + size >= rest")
             .select("pattern", "part", "before", "rest"))
-    so_far = Window.partitionBy("pattern").orderBy(order, "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    inside = (rows.withColumn("part", part).join(edge, ["pattern", "part"])
+    so_far = Window.partitionBy("pattern").orderBy("order").rowsBetween(Window.unboundedPreceding, 0)
+    # Rows at one place in the order are summed first, however often they repeat.
+    inside = (rows.select("pattern", part.alias("part"), order.alias("order"), "size").join(edge, ["pattern", "part"])
+              .groupBy("pattern", "part", "before", "rest", "order").agg(F.sum("size").alias("size"))
               .withColumn("middle", F.col("before") + F.sum("size").over(so_far) - F.col("size") / 2)
-              .groupBy("pattern", "part").agg(F.max(F.when(F.col("middle") <= F.col("rest"), order)).alias("last")))
+              .groupBy("pattern", "part").agg(F.max(F.when(F.col("middle") <= F.col("rest"), F.col("order"))).alias("last")))
     # Without a document of the range inside the cut, all earlier ranges are.
     low = F.shiftleft("part", 64 - RANGES.bit_length()) - 1
     cuts = inside.select("pattern", F.coalesce("last", low).alias("cut"))
@@ -180,6 +187,6 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), see
     _, passes = plan_mix(rows, "_sources", weights)
     named = docs.select(F.struct(*docs.columns).alias("_doc"), F.to_json(
         F.array(source), {"ignoreNullFields": "false"}).alias("pattern"),
-        F.xxhash64(F.lit(seed), "doc_id").alias("order"))
+        seeded_order(seed).alias("order"))
     return (copies(named, passes).select("_doc", F.explode(F.expr("array_repeat(0, copies)")))
             .select("_doc.*"))

@@ -13,8 +13,9 @@ query's nearest, so what remains to be merged is small.
 
 Vectors that are null, zero or empty, or hold null or non-finite components,
 and rows without an id take no part. Distances exist between vectors of one
-length only. Rows that share the query's id are not its neighbours. An empty
-table gives no rows.
+length only. Rows that share the query's id are not its neighbours, and an id that
+repeats is searched for once, by the least of its vectors. An empty table gives
+no rows.
 """
 
 from __future__ import annotations
@@ -85,7 +86,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10) -> Dat
     search for. ``score`` is the Euclidean distance; ties go to the smaller id.
     """
     rows = usable(vectors)
-    queries = rows.where(is_query)
+    queries = rows.where(is_query).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     blocks = max(1, -(-rows.count() // BLOCK))
     query_blocks = max(1, -(-queries.count() // BLOCK))
 

@@ -8,8 +8,8 @@ penalty keeps coordinates without clear evidence at exactly zero. The weights
 left are few enough to travel with each task, which scores whole texts.
 
 Null and empty texts have no features and get the model's base score. Documents
-labelled more than once count as toxic if any label says so. Without labelled
-documents every score is 0.
+labelled more than once count as toxic if any label says so; of rows that share
+an id, the model learns from one. Without labelled documents every score is 0.
 """
 
 from __future__ import annotations
@@ -110,6 +110,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINI
     model = (docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
              .select("_order", "doc_id", "toxic", "text")
              .mapInPandas(extract, "_order long, doc_id long, toxic int, at array<int>")
+             .groupBy("_order", "doc_id", "toxic").agg(F.min("at").alias("at"))
              .groupBy().applyInPandas(fit, "coordinates array<long>, weights array<double>, bias double")
              .first())
     if model is None:

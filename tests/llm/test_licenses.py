@@ -41,6 +41,13 @@ def test_labels_equal_comparing_every_line_with_every_template(make_docs):
         assert tuple(r)[1:] == expected(TEXTS[r.doc_id]), TEXTS[r.doc_id]
 
 
+def test_rows_that_share_an_id_have_labels_of_their_own(make_docs):
+    texts = ["Released under the MIT License.", "Licensed under CC BY-NC 4.0.", "Plain prose."]
+    for doc_id in (1, None):
+        rows = scan_licenses(make_docs([(doc_id, text) for text in texts])).collect()
+        assert sorted(r.labels for r in rows) == ["", "cc-by-nc", "mit"]
+
+
 def test_no_documents(make_docs):
     assert scan_licenses(make_docs([])).count() == 0
     assert scan_licenses(make_docs([(None, "cc by nc")])).first().labels == "cc-by-nc"

@@ -48,6 +48,13 @@ def test_every_source_meets_its_target(make_docs):
         assert abs(sum(r.taken for r in found) - targets[source]) <= 8
 
 
+def test_rows_without_an_id_are_told_apart_by_their_text(make_docs):
+    docs = make_docs([(None, f"w{i} " * 5, "ab"[i % 2]) for i in range(400)])
+    rows = mix_report(docs, weights=(1, 3)).collect()
+    for target in {r.target for r in rows}:
+        assert abs(sum(r.taken for r in rows if r.target == target) - target) <= 5
+
+
 def test_mixed_documents_repeat_as_reported(make_docs):
     docs = make_docs([(i, "w " * (i % 5 + 1), "ab"[i % 7 == 0]) for i in range(300)])
     wanted = {r.doc_id: r.taken // r["size"] for r in mix_report(docs).collect()}

@@ -30,6 +30,13 @@ def test_finds_the_nearest_of_all_rows(spark, monkeypatch):
     assert [i for _, i, _ in found[0]] == list(range(50, 60))
 
 
+def test_a_repeated_query_is_searched_for_once(spark):
+    rows = [(0, [1.0, 1.0]), (0, [1.0, 1.0]), (1, [1.0, 2.0]), (2, [1.0, 4.0]), (3, [1.0, 9.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = neighbours.nearest_neighbours(table, F.col("vec_id") == 0, k=2).orderBy("rank").collect()
+    assert [tuple(r) for r in found] == [(0, 1, 1, 1.0), (0, 2, 2, 3.0)]
+
+
 def test_no_vectors(spark):
     table = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert neighbours.nearest_neighbours(table, F.lit(True)).count() == 0

@@ -32,6 +32,14 @@ def test_held_out_texts_are_told_apart(make_docs, spark):
     assert right >= 190 and score[900] == score[901] < 0.5 < score[902]
 
 
+def test_repeated_documents_do_not_change_the_model(make_docs, spark):
+    rows = made_up(200, 2)
+    labels = spark.createDataFrame([(i, t) for i, _, t in rows], "doc_id long, toxic int")
+    texts = [(i, text) for i, text, _ in rows]
+    once, often = (toxicity.fit_toxicity(make_docs(docs), labels) for docs in (texts, texts + texts[:50] * 4))
+    assert once.bias == often.bias and (once.weights == often.weights).all()
+
+
 def test_without_labels_every_score_is_zero(make_docs, spark):
     docs = make_docs([(1, "vilz"), (2, None)])
     model = toxicity.fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
