@@ -3,15 +3,18 @@
 ``STAGES`` names the stages in order. Each takes the session, the documents that
 its predecessor kept and the dataset folder, and returns a DataFrame. All but
 the last return documents in their original columns. ``run`` applies them to the
-documents of a folder, each stage reading what the one before has written.
+documents of a folder, each stage reading the Parquet files that the one before
+has written to the shared checkpoint folder.
 """
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from loadlens.llm import mixing, packing, queries, simhash, toxicity
-from loadlens.session import stored
+from loadlens.session import checkpoint_root
 from loadlens.llm.tokens import word_vocabulary
 
 
@@ -46,7 +49,9 @@ STAGES = [
 
 def run(spark: SparkSession, root: str) -> DataFrame:
     """All stages over the folder's documents; returns the packed pieces."""
+    folder = f"{checkpoint_root(spark)}/corpus-{uuid4().hex}"
     docs = spark.read.parquet(f"{root}/documents.parquet")
-    for _, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, root))
+    for name, stage in STAGES[:-1]:
+        stage(spark, docs, root).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return STAGES[-1][1](spark, docs, root)
