@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadlens.functions.columns import MICROS, FIGURE_COLUMNS, micros, seconds_between, sequence_family
-from loadlens.operators.steps import STEP
+from loadlens.operators.steps import STEP, interval_join
 
 
 def latency_breakdown(results: DataFrame) -> DataFrame:
@@ -286,3 +286,88 @@ def warmup_duration(ended: DataFrame, release: DataFrame, ticks: DataFrame, late
     return (steps.join(settled, STEP, "left")
             .select(*STEP, "released_at", "steady_latency", "settled_at",
                     seconds_between("settled_at", "released_at").alias("warmup_s")))
+
+
+def slo_breaches(live: DataFrame, threshold_ms: float = 50.0, every_s: float = 5.0) -> DataFrame:
+    """Unbroken stretches of polls whose total latency exceeds the objective.
+
+    Polls ``every_s`` apart belong together. Within a breach, a poll's time less
+    its number of intervals is constant, which gives the stretch its key.
+    """
+    every = int(round(every_s * MICROS))
+    above = live.filter(F.col("total_latency") > threshold_ms)
+    number = F.row_number().over(Window.partitionBy(*STEP).orderBy("timestamp"))
+    return (above.withColumn("_stretch", micros("timestamp") - number * F.lit(every))
+            .groupBy(*STEP, "_stretch")
+            .agg(F.min("timestamp").alias("started_at"), F.max("timestamp").alias("ended_at"),
+                 F.count("*").alias("n_ticks"), F.max("total_latency").alias("peak_latency"),
+                 F.avg("total_latency").alias("mean_latency"))
+            .drop("_stretch"))
+
+
+def autoscaling_benefit(profile: DataFrame, cost: DataFrame) -> DataFrame:
+    """Per client load, the smallest fixed fleet as fast as the autoscaled one, and what scaling saves.
+
+    ``profile`` has a row per step, ``cost`` its ``server_seconds`` and
+    ``requests``. Costs are server seconds per thousand requests.
+    """
+    auto = F.col("mode") == "autoscaled"
+    fixed = (F.col("mode") == "fixed") & (F.col("n_servers") >= 1)
+    priced = F.col("server_seconds").isNotNull() & F.col("requests").isNotNull()
+    requests = F.sum(F.when(priced, F.col("requests")))
+    fleets = (profile.filter(F.col("n_clients").isNotNull() & F.col("avg_latency_ms").isNotNull() & (auto | fixed))
+              .withColumn("servers", F.when(fixed, F.col("n_servers")))
+              .join(cost.select(*STEP, "server_seconds", "requests"), STEP, "left")
+              .groupBy("n_clients", "servers")
+              .agg(F.count("*").alias("n_steps"), F.avg("avg_latency_ms").alias("latency"),
+                   (F.try_divide(F.sum(F.when(priced, F.col("server_seconds"))), requests) * 1000).alias("cost")))
+    scaled = F.col("servers").isNull()
+    reached = F.max(F.when(scaled, F.col("latency"))).over(Window.partitionBy("n_clients"))
+    fleet = F.struct("servers", "latency", "cost")
+    loads = (fleets.withColumn("reached", reached).groupBy("n_clients")
+             .agg(F.max(F.when(scaled, F.col("n_steps"))).alias("n_steps"),
+                  F.max(F.when(scaled, F.col("latency"))).alias("autoscaled_latency_ms"),
+                  F.max(F.when(scaled, F.col("cost"))).alias("autoscaled_cost"),
+                  F.min(F.when(~scaled & (F.col("latency") <= F.col("reached")), fleet)).alias("match"))
+             .filter(F.col("n_steps").isNotNull()))
+    return loads.select("n_clients", "n_steps", "autoscaled_latency_ms", "autoscaled_cost",
+                        F.col("match.servers").alias("match_servers"), F.col("match.latency").alias("match_latency_ms"),
+                        F.col("match.cost").alias("match_cost"),
+                        (1 - F.try_divide("autoscaled_cost", "match.cost")).alias("saving"))
+
+
+def screen_steps(completion: DataFrame, figures: DataFrame, release: DataFrame, ticks: DataFrame,
+                 signals: DataFrame, min_coverage: float = 0.9) -> DataFrame:
+    """Whether each step's logs and telemetry are complete enough to compare it, and why not."""
+    logs = figures.groupBy(*STEP).agg(F.count("avg_latency_us").alias("n_usable_logs"))
+    covered = (ticks.select(*STEP, "t").join(release.select(*STEP, "released_at"), STEP)
+               .filter(F.col("t") >= F.col("released_at"))
+               .join(signals.select("run_id", "t", "total_latency", "gpu_util"), ["run_id", "t"], "left")
+               .groupBy(*STEP).agg(F.count("*").alias("n_ticks"), F.count("total_latency").alias("n_latency_ticks"),
+                                   F.count("gpu_util").alias("n_gpu_ticks")))
+    counts = ["n_usable_logs", "n_ticks", "n_latency_ticks", "n_gpu_ticks"]
+    enough = F.lit(min_coverage) * F.col("n_ticks")
+    holds = {"not_succeeded": F.col("outcome") == "succeeded",
+             "missing_logs": F.col("n_usable_logs") >= F.col("n_clients"),
+             "latency_gaps": (F.col("n_ticks") > 0) & (F.col("n_latency_ticks") >= enough),
+             "gpu_gaps": (F.col("n_ticks") > 0) & (F.col("n_gpu_ticks") >= enough)}
+    reasons = F.array_compact(F.array(*(F.when(~F.coalesce(ok, F.lit(False)), reason) for reason, ok in holds.items())))
+    return (completion.select(*STEP, "n_clients", "outcome").join(logs, STEP, "left").join(covered, STEP, "left")
+            .fillna(0, counts).withColumn("reasons", reasons).withColumn("accepted", F.size("reasons") == 0))
+
+
+def reconcile_requests(ended: DataFrame, reported: DataFrame, growth: DataFrame,
+                       default_requests: int = 5000) -> DataFrame:
+    """Requests planned, reported by the client pods and counted at the proxies, per step.
+
+    ``reported`` has ``requests`` per pod, ``growth`` the increase of the proxies'
+    request counters at each sample.
+    """
+    planned = F.col("n_clients").cast("bigint") * F.coalesce("request_count", F.lit(default_requests))
+    pods = reported.groupBy(*STEP).agg(F.count("requests").alias("n_reporting"), F.sum("requests").alias("client_requests"))
+    times = ended.select(*STEP, F.col("started_at").alias("_lo"), F.col("ended_at").alias("_hi"))
+    counted = (interval_join(growth.select("run_id", "ts", "increase"), times, ["run_id"], "ts", "_lo", "_hi", False, True)
+               .groupBy(*STEP).agg(F.sum("increase").alias("proxy_requests")))
+    return (ended.select(*STEP, planned.alias("planned_requests")).join(pods, STEP, "left").join(counted, STEP, "left")
+            .fillna(0, ["n_reporting"])
+            .withColumn("proxy_ratio", F.try_divide("proxy_requests", "client_requests")))

@@ -105,3 +105,9 @@ def error_log_pods(logs: DataFrame) -> DataFrame:
                           F.coalesce(F.col("log_text").rlike(r"(?m)^error:"), F.lit(False))
                           .alias("has_error"))
     return latest_collection(flagged, ["has_error"])
+
+
+def reported_requests(logs: DataFrame) -> DataFrame:
+    """Requests that each pod's latest log says it sent; NULL if it does not say."""
+    count = F.regexp_extract("log_text", r"Request count:\s+(\d+)", 1).try_cast("bigint")
+    return latest_collection(logs.select(*POD, "log_id", "collected_at", count.alias("requests")), ["requests"])

@@ -483,3 +483,33 @@ def approx_distinct_series(samples: DataFrame, lg_size: int = 14) -> DataFrame:
     series_hash = F.xxhash64(F.col("metric"), label_key("labels"))
     return samples.groupBy("run_id").agg(distinct(series_hash).alias("approx_series"),
                                          distinct(label("labels", "pod")).alias("approx_pods"))
+
+
+def downsample_samples(samples: DataFrame, every_s: float = 300.0) -> DataFrame:
+    """One point per series and interval: count, extremes, mean, last value and counter growth.
+
+    Samples are shuffled once, by series and interval. Growth between intervals
+    follows from the points alone, so a counter's increases add up to its whole
+    growth, resets included.
+    """
+    usable = samples.filter(F.abs("value") < F.lit(float("inf")))
+    s = dedupe_series_samples(usable, drop_nan=True, chunk_s=every_s)
+    inside = Window.partitionBy(*SERIES_KEYS, "_chunk").orderBy("metric", "ts")
+    points = (s.withColumn("_delta", _reset_delta(F.lag("value").over(inside), F.col("value")))
+              .groupBy(*SERIES_KEYS, "_chunk")
+              .agg(F.count("*").alias("n_samples"), F.min("value").alias("min_value"), F.max("value").alias("max_value"),
+                   F.avg("value").alias("avg_value"), F.min_by("value", "ts").alias("_first"),
+                   F.max_by("value", "ts").alias("last_value"), F.sum("_delta").alias("_growth")))
+    before = F.lag("last_value").over(Window.partitionBy(*SERIES_KEYS).orderBy("_chunk"))
+    is_counter = F.col("metric").endswith("_sum") | F.col("metric").endswith("_count")
+    return (points.withColumn("_growth", F.col("_growth") + _reset_delta(before, F.col("_first")))
+            .select("run_id", "metric", labels_from_key("series_key").alias("labels"),
+                    F.timestamp_micros(F.col("_chunk") * F.lit(_us(every_s))).alias("start"), "n_samples",
+                    "min_value", "max_value", "avg_value", "last_value",
+                    F.when(is_counter, F.col("_growth")).alias("increase")))
+
+
+def counter_growth(samples: DataFrame) -> DataFrame:
+    """``increase`` of each counter sample over the one before it in its series, resets included."""
+    s = consecutive_samples(dedupe_series_samples(samples, drop_nan=True), ["value"])
+    return s.select("run_id", "metric", "series_key", "ts", _reset_delta(F.col("prev_value"), F.col("value")).alias("increase"))

@@ -6,7 +6,7 @@ so joins see one row per repetition whatever the number of pods or polls.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadlens.functions.columns import MICROS, micros, sequence_family, sequence_servers
@@ -132,3 +132,25 @@ def order_report(df: DataFrame, keys: list[str]) -> DataFrame:
     """Keep the requested sequences and order them as requested."""
     pos = F.array_position(F.array(*[F.lit(k) for k in keys]), F.col("sequence")).cast("int")
     return df.withColumn("position", pos).filter(F.col("position") > 0).orderBy("position")
+
+
+def archived_steps(results: DataFrame) -> DataFrame:
+    """Steps of archived runs, recovered from what their rows repeat.
+
+    Archived files carry no step number. Successive rows with the same
+    configuration and step statistics make up a step; a configuration that
+    returns later is a new one. Windows hold one repetition's file each.
+    """
+    repeated = ["n_clients", "mode", "n_servers", "envoy_overhead_avg", "envoy_overhead_std", "gpu_util_avg", "gpu_util_std"]
+    file = Window.partitionBy(*REP).orderBy("line_no")
+    step = F.struct(*repeated)
+    begins = (~F.lag(step).over(file).eqNullSafe(step)).cast("int")
+    return (results.withColumn("_begins", begins)
+            .withColumn("step_no", (F.sum("_begins").over(file.rowsBetween(Window.unboundedPreceding, 0)) - 1).cast("int"))
+            .groupBy(*REP, "step_no")
+            .agg(*(F.first(c).alias(c) for c in repeated), F.count("*").alias("n_rows"),
+                 (F.avg("avg_latency_us") / 1000).alias("avg_latency_ms"),
+                 (F.avg("p99_latency_us") / 1000).alias("p99_latency_ms"),
+                 F.sum("throughput_ips").alias("total_throughput_ips"))
+            .select(*REP, "step_no", "mode", "n_clients", "n_servers", "n_rows", "avg_latency_ms", "p99_latency_ms",
+                    "total_throughput_ips", "envoy_overhead_avg", "gpu_util_avg"))

@@ -18,6 +18,7 @@ from loadlens.operators import series as S
 from loadlens.operators import steps as T
 from loadlens.plans import queries as Q
 from loadlens.plans.workload import Workload
+from loadlens.session import stored
 from loadlens.sources import archive as A
 from loadlens.sources import sinks as K
 from loadlens.sources.tables import Tables
@@ -48,6 +49,18 @@ def publish_curated_samples(spark: SparkSession, root: str, curated: str,
     K.write_partitioned(bad, quarantine, ["run_id", "metric"])
 
 
+def publish_downsampled(spark: SparkSession, root: str, out: str) -> None:
+    """Five-minute points of all series, partitioned by run and metric."""
+    K.write_partitioned(Q.downsample_samples(spark, root), out, ["run_id", "metric"])
+
+
+def publish_screened_steps(spark: SparkSession, root: str, accepted: str, rejected: str) -> None:
+    """Steps fit for comparison in one table, the others with their reasons in another."""
+    steps = stored(Q.screen_steps(spark, root))
+    K.write_partitioned(steps.filter("accepted").drop("reasons", "accepted"), accepted, ["run_id"])
+    K.write_partitioned(steps.filter("not accepted").drop("accepted"), rejected, ["run_id"])
+
+
 def publish_archive(spark: SparkSession, root: str, results: str, live: str,
                     quarantine: str) -> None:
     """Typed archived results and live rows; lines of the wrong width quarantined."""

@@ -74,6 +74,11 @@ def curate_metric_samples(spark: SparkSession, root: str) -> DataFrame:
     return S.curate_samples(Tables(spark, root).metric_samples)[0]
 
 
+def downsample_samples(spark: SparkSession, root: str) -> DataFrame:
+    """Five-minute points per series that keep peaks and counter growth."""
+    return S.downsample_samples(Tables(spark, root).metric_samples)
+
+
 def counter_resets(spark: SparkSession, root: str) -> DataFrame:
     """Every counter reset in the scraped series."""
     return S.counter_resets(Tables(spark, root).metric_samples)
@@ -396,6 +401,37 @@ def latency_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return N.latency_anomalies(Workload(spark, root).live)
 
 
+def slo_breaches(spark: SparkSession, root: str) -> DataFrame:
+    """Unbroken stretches of a step above a 50 ms latency objective."""
+    return N.slo_breaches(Workload(spark, root).live)
+
+
+def autoscaling_benefit(spark: SparkSession, root: str) -> DataFrame:
+    """Server time that autoscaling saves against the smallest fixed fleet as fast."""
+    w = Workload(spark, root)
+    profile = N.step_profile(w.figures, N.throughput_scaling(w.figures), w.step_stats)
+    return N.autoscaling_benefit(profile, N.server_cost_per_request(w.pod_ticks, w.ended))
+
+
+def screen_steps(spark: SparkSession, root: str) -> DataFrame:
+    """Steps accepted or rejected for comparison, with reasons."""
+    w = Workload(spark, root)
+    return N.screen_steps(w.completion, w.figures, w.release_times, w.ticks, w.signals)
+
+
+def reconcile_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Requests planned, reported by the clients and counted at the proxies, per step."""
+    w = Workload(spark, root)
+    requests = (F.col("metric") == f"{S.DOWNSTREAM}_count") & S.proxy_filter(w.release, w.listener_prefix)
+    return N.reconcile_requests(w.ended, G.reported_requests(w.tables.client_logs),
+                                S.counter_growth(w.samples.filter(requests)))
+
+
+def archived_steps(spark: SparkSession, root: str) -> DataFrame:
+    """Steps of archived runs with configuration, latency, throughput and utilization."""
+    return M.archived_steps(Workload(spark, root).archived_results)
+
+
 # ------------------------------------------------------------------ models
 
 
