@@ -194,14 +194,13 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int =
 def first_of_each_group(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
     """The rows of ``docs`` without near copies: each group keeps its least ``doc_id``.
 
-    Of rows that share that id, and of groups without any id, one stays. Only
-    rows to drop are looked up, by id and fingerprint, so texts are moved once
-    at most.
+    Of rows that share that id, and of groups without any id, one stays. Rows
+    are told apart by numbers stored with them: a second scan may split the
+    files differently and would number them anew.
     """
-    row = F.monotonically_increasing_id()
-    numbered = docs.select(F.struct(*docs.columns).alias("doc"), row.alias("row"))
-    found = near_duplicates(docs.select(row.alias("doc_id"), "text"), words, distance)
-    named = found.alias("f").join(docs.select(row.alias("row"), F.col("doc_id").alias("id")).alias("d"),
+    numbered = stored(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")))
+    found = near_duplicates(numbered.select(F.col("row").alias("doc_id"), "doc.text"), words, distance)
+    named = found.alias("f").join(numbered.select("row", F.col("doc.doc_id").alias("id")).alias("d"),
                                   F.col("f.doc_id") == F.col("d.row"))
     kept = named.groupBy("component_id").agg(F.min_by("row", F.struct(F.col("id").isNull(), "id", "row")).alias("row"))
     return numbered.join(kept, "row", "left_semi").select("doc.*")

@@ -73,6 +73,20 @@ def test_documents(make_docs):
     assert simhash.near_duplicates(make_docs([])).count() == 0
 
 
+def test_kept_rows_do_not_depend_on_how_files_are_split(spark, make_docs, tmp_path):
+    """As when cores come or go between the fingerprints and the result."""
+    texts = [" ".join(f"d{i // 2}w{j}" for j in range(50)) for i in range(40)]
+    make_docs(list(enumerate(texts)), parts=8).write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    try:
+        spark.conf.set("spark.sql.files.minPartitionNum", "8")
+        kept = simhash.first_of_each_group(docs)
+        spark.conf.set("spark.sql.files.minPartitionNum", "1")
+        assert sorted(r.doc_id for r in kept.collect()) == list(range(0, 40, 2))
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(20, 60)] + [(100, i) for i in range(70, 99)] + [(3, 3)]
     random.Random(2).shuffle(links)
