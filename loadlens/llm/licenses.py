@@ -1,11 +1,13 @@
 """License notices in texts: fixed phrases, and an exact set-similarity join.
 
 Phrases count where their words stand one after another. The join goes further:
-it finds every line that contains at least ``CONTAINMENT`` of a license
-template's distinct words, in any order and with any words between.
+it finds every block that contains at least ``CONTAINMENT`` of a license
+template's distinct words, in any order and with any words between. Blocks are
+runs of ``BLOCK_WORDS`` words that overlap by half, whatever the line breaks, so
+a notice of up to half a block lies whole in one of them.
 
-The join compares few lines. Words are ordered from rare to frequent over the
-lines themselves. A line that holds n of a template's m words must hold one of
+The join compares few blocks. Words are ordered from rare to frequent over the
+blocks themselves. A block that holds n of a template's m words must hold one of
 the template's first m - n + 1 in that order (prefix), enough template words in
 all (length), and enough of both behind the first word they share (position).
 
@@ -25,6 +27,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from loadlens.session import stored
 
 CONTAINMENT = 0.9
+BLOCK_WORDS = 80
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
@@ -78,12 +81,12 @@ def _marks(containment: float) -> list[str]:
     return sorted(marks)
 
 
-def similar_lines(lines: DataFrame, containment: float) -> DataFrame:
-    """Pairs of a line and a template it contains: ``line``, ``label``, ``share``.
+def similar_blocks(blocks: DataFrame, containment: float) -> DataFrame:
+    """Pairs of a block and a template it contains: ``block``, ``label``, ``share``.
 
-    ``line`` is an array: a line's distinct words among those of the templates.
+    ``block`` is an array: a block's distinct words among those of the templates.
     """
-    counts = lines.select(F.explode("line").alias("word")).groupBy("word").count()
+    counts = blocks.select(F.explode("block").alias("word")).groupBy("word").count()
     # At most one row per word of the templates, whatever the corpus.
     frequency = {r["word"]: r["count"] for r in counts.collect()}
     order = sorted({w for _, text in TEMPLATES for w in text.split()}, key=lambda w: (frequency.get(w, 0), w))
@@ -94,18 +97,18 @@ def similar_lines(lines: DataFrame, containment: float) -> DataFrame:
         need = math.ceil(len(words) * containment)
         least = min(least, need)
         prefixes += [(word, at, label, words, len(words), need) for at, word in enumerate(words[:len(words) - need + 1])]
-    wanted = lines.sparkSession.createDataFrame(
+    wanted = blocks.sparkSession.createDataFrame(
         prefixes, "word int, at int, label string, template array<int>, n int, need int")
 
     rank_of = F.create_map(*(F.lit(x) for pair in rank.items() for x in pair))
-    words = F.array_sort(F.transform("line", lambda w: rank_of[w]))
-    begun = (lines.select("line", words.alias("words")).where(F.size("words") >= least)
-             .select("line", "words", F.posexplode(F.slice("words", 1, F.size("words") - least + 1)).alias("line_at", "word")))
+    words = F.array_sort(F.transform("block", lambda w: rank_of[w]))
+    begun = (blocks.select("block", words.alias("words")).where(F.size("words") >= least)
+             .select("block", "words", F.posexplode(F.slice("words", 1, F.size("words") - least + 1)).alias("block_at", "word")))
     # The first word they share lies at these places; the rest lies behind it.
-    reachable = F.least(F.col("n") - F.col("at"), F.size("words") - F.col("line_at")) + F.least("at", "line_at")
+    reachable = F.least(F.col("n") - F.col("at"), F.size("words") - F.col("block_at")) + F.least("at", "block_at")
     return (begun.join(wanted, "word").where((F.size("words") >= F.col("need")) & (reachable >= F.col("need")))
             .withColumn("shared", F.size(F.array_intersect("words", "template"))).where("shared >= need")
-            .select("line", "label", (F.col("shared") / F.col("n")).alias("share")).distinct())
+            .select("block", "label", (F.col("shared") / F.col("n")).alias("share")).distinct())
 
 
 def scan_licenses(docs: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
@@ -114,12 +117,22 @@ def scan_licenses(docs: DataFrame, containment: float = CONTAINMENT) -> DataFram
     ``n_base`` counts the phrases' places, ``first_word`` and ``last_word`` are
     their smallest and largest start, ``base_labels`` their labels. ``labels``
     adds those of the templates. ``score`` is 1 if a phrase occurs, else the
-    largest share of a template that a line contains.
+    largest share of a template that a block contains.
     """
     vocabulary = F.array(*(F.lit(w) for w in sorted({w for _, text in TEMPLATES for w in text.split()})))
     least = min(math.ceil(len(set(text.split())) * containment) for _, text in TEMPLATES)
-    marked = reduce(or_, (F.contains("lower", F.lit(w)) for w in _marks(containment)))
-    known = F.transform(F.split("lower", "\n"), lambda line: F.array_intersect(F.split(line, SEPARATORS), vocabulary))
+    marks = _marks(containment)
+    marked = reduce(or_, (F.contains("lower", F.lit(w)) for w in marks))
+    step = BLOCK_WORDS // 2
+
+    def blocks_of(words: Column) -> Column:
+        """The template words of each block, in the vocabulary's order."""
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - step, F.lit(1)), F.lit(step))
+        return F.transform(starts, lambda at: F.array_intersect(vocabulary, F.slice(words, at, BLOCK_WORDS)))
+
+    # Inside an array of one, the text is split once and not again for each block.
+    known = F.flatten(F.transform(F.array(F.split(F.trim("plain"), " ")), blocks_of))
+    wanted = F.array(*(F.lit(w) for w in marks))
     plain = F.concat(F.lit(" "), F.trim(F.regexp_replace("lower", SEPARATORS, " ")), F.lit(" "))
     spaces = F.length("plain") - F.length(F.replace("plain", F.lit(" "), F.lit("")))
     found = {label: _phrase(F.col("plain"), phrase) for phrase, label in PHRASES.items()}
@@ -133,11 +146,12 @@ def scan_licenses(docs: DataFrame, containment: float = CONTAINMENT) -> DataFram
                 F.greatest(*(last for _, _, last in found.values())).cast("long").alias("last_word"),
                 F.array_compact(F.array(*(F.when(places > 0, label) for label, (places, _, _) in found.items())))
                 .alias("base"),
-                F.when(marked, F.filter(known, lambda words: F.size(words) >= least)).alias("lines")))
-    lines = rows.where(F.size("lines") > 0).select("row", F.explode("lines").alias("line"))
-    # Equal lines are compared once, however many documents hold them.
-    held = similar_lines(lines.select("line").distinct(), containment)
-    labelled = (lines.join(held, "line").groupBy("row")
+                F.when(marked, F.array_distinct(F.filter(
+                    known, lambda words: (F.size(words) >= least) & F.arrays_overlap(words, wanted)))).alias("blocks")))
+    blocks = rows.where(F.size("blocks") > 0).select("row", F.explode("blocks").alias("block"))
+    # Equal blocks are compared once, however many documents hold them.
+    held = similar_blocks(blocks.select("block").distinct(), containment)
+    labelled = (blocks.join(held, "block").groupBy("row")
                 .agg(F.collect_set("label").alias("more"), F.max("share").alias("share")))
     more = F.coalesce("more", F.array().cast("array<string>"))
     return rows.join(labelled, "row", "left").select(

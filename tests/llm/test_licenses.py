@@ -23,10 +23,10 @@ def expected(text):
     places = [i for found in starts.values() for i in found]
     base = {PHRASES[p] for p, found in starts.items() if found}
     labels, best = set(base), float(bool(base))
-    for line in (text or "").lower().split("\n"):
+    for block in (set(words[i:i + 80]) for i in range(0, max(len(words) - 40, 1), 40)):
         for label, template in TEMPLATES:
             wanted = set(template.split())
-            shared = len(wanted & set(WORD.findall(line)))
+            shared = len(wanted & block)
             if shared >= math.ceil(len(wanted) * CONTAINMENT):
                 labels.add(label)
                 best = max(best, shared / len(wanted))
@@ -34,7 +34,7 @@ def expected(text):
             ",".join(sorted(base)), ",".join(sorted(labels)), pytest.approx(best))
 
 
-def test_labels_equal_comparing_every_line_with_every_template(make_docs):
+def test_labels_equal_comparing_every_block_with_every_template(make_docs):
     rows = scan_licenses(make_docs([*enumerate(TEXTS), (3, TEXTS[3])])).collect()
     assert len(rows) == len(TEXTS) + 1
     for r in rows:
@@ -51,3 +51,23 @@ def test_rows_that_share_an_id_have_labels_of_their_own(make_docs):
 def test_no_documents(make_docs):
     assert scan_licenses(make_docs([])).count() == 0
     assert scan_licenses(make_docs([(None, "cc by nc")])).first().labels == "cc-by-nc"
+
+
+# Made up for the test: the usual notices, wrapped as in source files.
+WRAPPED = {
+    "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\n * of this software and",
+    "bsd-3": "Redistribution and use in source and binary forms, with or without\n# modification, are permitted",
+    "mpl-2": "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy",
+    "gpl-3": "This work is licensed under the GNU General\nPublic License version 3",
+}
+
+
+def test_notices_wrapped_over_lines(make_docs):
+    for before in (0, 35, 75):
+        rows = scan_licenses(make_docs([(i, "word " * before + t) for i, t in enumerate(WRAPPED.values())])).collect()
+        assert [r.labels for r in sorted(rows, key=lambda r: r.doc_id)] == list(WRAPPED)
+
+
+def test_words_far_apart_are_no_notice(make_docs):
+    text = (" word" * 100).join(["released", " under", " the", " mit", " license"])
+    assert scan_licenses(make_docs([(1, text)])).first().labels == ""
