@@ -21,7 +21,7 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Hashable
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from loadlens.session import stored
 
@@ -30,12 +30,15 @@ RANGES = 4096
 SPACE = r"[\x20\x09-\x0D]+"
 
 
-def capped_targets(sizes: list[int], weights: list[float], most: float = MOST_PASSES) -> list[float]:
+def capped_targets(sizes: list[int], weights: list[float], most: float = MOST_PASSES,
+                   total: int | None = None) -> list[float]:
     """Split the total size by weight; no share exceeds ``most`` times its own size.
 
-    What a share would have above its limit goes to the others by weight.
+    What a share would have above its limit goes to the others by weight. Where
+    shares overlap, ``total`` is less than the sum of their sizes.
     """
-    targets, open_, left = [0.0] * len(sizes), set(range(len(sizes))), float(sum(sizes))
+    left = float(sum(sizes) if total is None else total)
+    targets, open_ = [0.0] * len(sizes), set(range(len(sizes)))
     while open_:
         weight = sum(weights[i] for i in open_)
         full = {i for i in open_ if left * weights[i] / weight > most * sizes[i]}
@@ -100,13 +103,18 @@ def seeded_order(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), "doc_id", "text")
 
 
+def pattern_of(sources: Column | str) -> Column:
+    """Membership pattern: the same for the same sources in any order."""
+    return F.to_json(F.array_sort(F.array_distinct(sources)), {"ignoreNullFields": "false"})
+
+
 def measured(docs: DataFrame, sources: str, seed: int) -> DataFrame:
     """``docs`` with each row's size in words, membership pattern and place in the seeded order."""
     return docs.withColumns({
         # A word on either side, so that white space at the ends makes no empty ones.
         "size": (F.size(F.split(F.concat(F.lit("x "), F.coalesce("text", F.lit("")), F.lit(" x")), SPACE)) - 2)
         .cast("long"),
-        "pattern": F.to_json(F.array_sort(F.array_distinct(sources)), {"ignoreNullFields": "false"}),
+        "pattern": pattern_of(sources),
         "order": seeded_order(seed)})
 
 
@@ -129,7 +137,8 @@ def plan_mix(rows: DataFrame, sources: str, weights: tuple[float, ...]) -> tuple
             sizes[name] = sizes.get(name, 0) + row["size"]
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
     targets = capped_targets([sizes[n] for n in names],
-                             [weights[i % len(weights)] for i in range(len(names))])
+                             [weights[i % len(weights)] for i in range(len(names))],
+                             total=sum(size for size, _ in patterns.values()))
     taken = route_words(dict(sorted(patterns.items())), {n: round(t) for n, t in zip(names, targets)})
     quotas = spark.createDataFrame([(n, sizes[n], float(t)) for n, t in zip(names, targets)],
                                    "source string, source_size long, target double")
@@ -179,14 +188,26 @@ def mix_report(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), seed: in
                     (F.col("copies") * F.col("size")).alias("taken")))
 
 
+def _sources(docs: DataFrame) -> Column:
+    """Each row's sources as an array; a row without any belongs to the null source."""
+    source = F.col("source")
+    if not isinstance(docs.schema["source"].dataType, T.ArrayType):
+        return F.array(source.cast("string"))
+    source = source.cast("array<string>")
+    return F.when(F.size(source) > 0, source).otherwise(F.array(F.lit(None).cast("string")))
+
+
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), seed: int = 42) -> DataFrame:
-    """The rows of ``docs`` as often as the mix takes them, in its columns."""
-    source = F.col("source").cast("string")
-    rows = stored(measured(docs.select("doc_id", "text", F.array(source).alias("_sources")),
+    """The rows of ``docs`` as often as the mix takes them, in its columns.
+
+    ``source`` holds a document's source, or an array of all its sources. Each
+    copy counts towards one of them. Sources that share too few documents to
+    reach their targets together get all passes of these and stay below.
+    """
+    rows = stored(measured(docs.select("doc_id", "text", _sources(docs).alias("_sources")),
                            "_sources", seed).drop("text"))
     _, passes = plan_mix(rows, "_sources", weights)
-    named = docs.select(F.struct(*docs.columns).alias("_doc"), F.to_json(
-        F.array(source), {"ignoreNullFields": "false"}).alias("pattern"),
-        seeded_order(seed).alias("order"))
+    named = docs.select(F.struct(*docs.columns).alias("_doc"), pattern_of(_sources(docs)).alias("pattern"),
+                        seeded_order(seed).alias("order"))
     return (copies(named, passes).select("_doc", F.explode(F.expr("array_repeat(0, copies)")))
             .select("_doc.*"))

@@ -1,6 +1,7 @@
 import itertools
 
 import pytest
+from pyspark.sql import functions as F
 
 from loadlens.llm.mixing import capped_targets, mix_report, mixed_documents, route_words
 
@@ -62,3 +63,20 @@ def test_mixed_documents_repeat_as_reported(make_docs):
     ids = [r.doc_id for r in mixed.collect()]
     assert mixed.columns == docs.columns and {i: ids.count(i) for i in range(300)} == wanted
     assert mixed_documents(make_docs([])).count() == 0 == mix_report(make_docs([])).count()
+
+
+def test_documents_of_several_sources_serve_any_of_them(make_docs):
+    sources = ["a", "a,b", "a", "b,a,b"]
+    docs = make_docs([(i, "w " * 5, sources[i % 4]) for i in range(400)]).withColumn("source", F.split("source", ","))
+    assert sorted(r.doc_id for r in mixed_documents(docs, weights=(1, 1)).collect()) == list(range(400))
+    mixed = mixed_documents(docs, weights=(1, 3))
+    taken = [r.doc_id % 2 for r in mixed.collect()]
+    assert mixed.schema == docs.schema
+    assert abs(taken.count(0) - 100) <= 1 and abs(taken.count(1) - 300) <= 1
+
+
+def test_documents_without_sources_are_a_source_of_their_own(make_docs):
+    docs = make_docs([(i, "w " * 5, "abc"[i % 3]) for i in range(300)]).withColumn(
+        "source", F.when(F.col("source") == "a", F.array("source")).when(F.col("source") == "b", F.array().cast("array<string>")))
+    taken = [r.doc_id % 3 for r in mixed_documents(docs, weights=(1, 1)).collect()]
+    assert abs(taken.count(0) - 150) <= 1 and abs(taken.count(1) + taken.count(2) - 150) <= 1
