@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from loadlens.llm import (
-    digests, lengths, licenses, mixing, neighbours, packing, sharding, simhash, toxicity, urls)
+    digests, lengths, licenses, manifest, mixing, neighbours, packing, resampling, sharding, simhash, toxicity,
+    urls)
 from loadlens.llm.tokens import word_vocabulary
 
 
@@ -83,3 +84,25 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Every page's verdict by the listed hosts and paths; unlisted pages are allowed."""
     listed = spark.createDataFrame(URL_LIST, "host string, path string, verdict string")
     return urls.judge_urls(_table(spark, root, "pages"), listed)
+
+
+def target_sample(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the rank of the twentieth that is drawn by it."""
+    return resampling.resample(_table(spark, root, "documents"), _table(spark, root, "benchmark"), percent=5)
+
+
+def verified_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's proof in the dataset's hash tree, checked against what a recipient might hold.
+
+    To show that the proofs tell changed texts, every fifth document, by a hash of
+    its id, is checked as if it had arrived in lower case.
+    """
+    changed = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    received = F.when(changed, manifest.leaf_digest("doc_id", "source", "lang", "n_chars", lower))
+    docs = _table(spark, root, "documents").withColumn("received", received)
+    proofs = manifest.manifest(docs, carried=("received",))
+    again = manifest.folded(F.coalesce("received", "leaf"), F.col("siblings"))
+    return (proofs.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("siblings")).alias("proof_sha256"),
+                          again.alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
