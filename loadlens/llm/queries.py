@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from loadlens.llm import (
-    digests, lengths, licenses, manifest, mixing, neighbours, packing, resampling, sharding, simhash, toxicity,
+    digests, jaccard, lengths, licenses, manifest, mixing, neighbours, packing, resampling, sharding, simhash, toxicity,
     urls)
 from loadlens.llm.tokens import word_vocabulary
 
@@ -86,6 +86,11 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return urls.judge_urls(_table(spark, root, "pages"), listed)
 
 
+def shared_text_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's number of word shingles and the group it shares most of them with."""
+    return jaccard.similar_documents(_table(spark, root, "documents"))
+
+
 def target_sample(spark: SparkSession, root: str) -> DataFrame:
     """Every document's likeness to the benchmark texts, and the rank of the twentieth that is drawn by it."""
     return resampling.resample(_table(spark, root, "documents"), _table(spark, root, "benchmark"), percent=5)
