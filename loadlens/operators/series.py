@@ -133,7 +133,7 @@ def _reset_delta(prev: Column, value: Column) -> Column:
     """Growth from ``prev`` to ``value``: the difference, or ``value`` after a drop.
 
     0 without a previous sample or when either is NaN (NaN windows are
-    marked separately).
+    marked separately). To or from an infinite sample it is not finite.
     """
     return (F.when(prev.isNull() | F.isnan(value) | F.isnan(prev), F.lit(0.0))
             .when(value < prev, value)
@@ -179,6 +179,8 @@ def counter_increase(samples: DataFrame, range_s: float = 30.0, every_s: float =
     window reduces to ``min_by``/``max_by`` aggregates. Running sums restart
     in every chunk partition, which is exact: a window only differences sums
     of samples inside it, and its chunk holds them all (with the halo).
+    Deltas that are not finite stay out of the running sum, which they would
+    spoil for good, and are added to the windows that hold both their samples.
     """
     if counters is None:
         counters = F.col("metric").endswith("_sum") | F.col("metric").endswith("_count")
@@ -191,8 +193,11 @@ def counter_increase(samples: DataFrame, range_s: float = 30.0, every_s: float =
                                   halo_s=range_s)
     local = Window.partitionBy(*SERIES_KEYS, "_chunk").orderBy("ts")
     s = s.withColumn("_delta", _reset_delta(F.lag("value").over(local), F.col("value")))
-    s = s.withColumn("_cum", F.sum("_delta").over(
+    finite = F.abs("_delta") < F.lit(float("inf"))
+    s = s.withColumn("_cum", F.sum(F.when(finite, F.col("_delta")).otherwise(0.0)).over(
         local.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    s = s.withColumn("_jump", F.when(~finite, F.struct(micros(F.lag("ts").over(local)).alias("since"),
+                                                       F.col("_delta").alias("by"))))
     s = s.withColumn("_ts_us", micros("ts"))
     ticks = _owned(explode_to_ticks(s, range_s=range_s, every_s=every_s), chunk_us)
     agg = (ticks.groupBy(*SERIES_KEYS, "_chunk", "t_us")
@@ -202,31 +207,39 @@ def counter_increase(samples: DataFrame, range_s: float = 30.0, every_s: float =
                 F.min_by("value", "_ts_us").alias("first_value"),
                 F.min_by("_cum", "_ts_us").alias("first_cum"),
                 F.max_by("_cum", "_ts_us").alias("last_cum"),
+                F.sum(F.when(F.col("_jump.since") > F.col("t_us") - F.lit(_us(range_s)), F.col("_jump.by")))
+                .alias("jumps"),
                 F.count_if(F.isnan("value")).alias("n_nan"))
            .filter(F.col("n_samples") >= 2))
     return _extrapolate(agg, _us(range_s))
 
 
+def with_extrapolated(df: DataFrame, name: str, raw: Column, n_samples: Column, first_us: Column, last_us: Column,
+                      first_value: Column, t_us: Column, range_us: int) -> DataFrame:
+    """Adds a counter's growth over the window ``(t - range, t]``, from the growth ``raw`` between its samples.
+
+    A window edge farther from the samples than their usual gap counts as half a
+    gap away, and a counter is not followed back beyond zero.
+    """
+    span, gap, head, tail, cap = (F.col(c) for c in ("_span", "_gap", "_head", "_tail", "_cap"))
+    second = F.lit(float(MICROS))
+    return (df.withColumns({"_raw": raw, "_span": (last_us - first_us) / second,
+                            "_head": (first_us - (t_us - F.lit(range_us))) / second, "_tail": (t_us - last_us) / second})
+            .withColumns({"_gap": F.try_divide(span, n_samples - 1), "_cap": F.try_divide(span * first_value, F.col("_raw"))})
+            .withColumns({c: F.when(F.col(c) >= gap * 1.1, gap / 2).otherwise(F.col(c)) for c in ("_head", "_tail")})
+            .withColumn("_head", F.when((F.col("_raw") > 0) & (cap < head), cap).otherwise(head))
+            .withColumn(name, F.try_divide(F.col("_raw") * (span + head + tail), span))
+            .drop("_raw", "_span", "_gap", "_head", "_tail", "_cap"))
+
+
 def _extrapolate(agg: DataFrame, range_us: int) -> DataFrame:
-    nan = F.lit(float("nan"))
-    raw = F.when(F.col("n_nan") > 0, nan).otherwise(F.col("last_cum") - F.col("first_cum"))
-    span = (F.col("last_us") - F.col("first_us")) / F.lit(float(MICROS))
-    gap = span / (F.col("n_samples") - 1)
-    head = (F.col("first_us") - (F.col("t_us") - F.lit(range_us))) / F.lit(float(MICROS))
-    tail = (F.col("t_us") - F.col("last_us")) / F.lit(float(MICROS))
-    out = (agg.withColumn("raw_increase", raw)
-           .withColumn("_span", span).withColumn("_gap", gap)
-           .withColumn("_head", F.when(head >= F.col("_gap") * 1.1, F.col("_gap") / 2).otherwise(head))
-           .withColumn("_tail", F.when(tail >= F.col("_gap") * 1.1, F.col("_gap") / 2).otherwise(tail)))
-    cap = F.col("_span") * F.col("first_value") / F.col("raw_increase")
-    out = out.withColumn("_head", F.when((F.col("raw_increase") > 0) & (cap < F.col("_head")), cap)
-                         .otherwise(F.col("_head")))
-    increase = (F.col("raw_increase") * (F.col("_span") + F.col("_head") + F.col("_tail"))
-                / F.col("_span"))
+    raw = (F.when(F.col("n_nan") > 0, F.lit(float("nan")))
+           .otherwise(F.col("last_cum") - F.col("first_cum") + F.coalesce("jumps", F.lit(0.0))))
+    out = with_extrapolated(agg.withColumn("raw_increase", raw), "increase", F.col("raw_increase"), F.col("n_samples"),
+                            F.col("first_us"), F.col("last_us"), F.col("first_value"), F.col("t_us"), range_us)
     return out.select("run_id", "family", "metric", "series_key", "_chunk",
                       labels_from_key("series_key").alias("labels"),
-                      F.timestamp_micros("t_us").alias("t"), "n_samples", "raw_increase",
-                      F.when(F.col("n_nan") > 0, nan).otherwise(increase).alias("increase"))
+                      F.timestamp_micros("t_us").alias("t"), "n_samples", "raw_increase", "increase")
 
 
 def counter_increase_table(samples: DataFrame, range_s: float = 30.0,

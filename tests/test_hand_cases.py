@@ -88,6 +88,14 @@ def test_counter_increase_nan_spreads_only_to_its_windows(spark):
     assert out[45]["raw_increase"] == 2.0
 
 
+def test_counter_increase_after_an_infinite_sample(spark):
+    """The counter drops back from infinity, which counts as a reset; windows past it are as before."""
+    values = [float("inf") if s == 20 else 10.0 + s for s in range(0, 80, 10)]
+    rows = [("r", "c_count", "i", {}, at(10 * i), v) for i, v in enumerate(values)]
+    got = {(r["t"].replace(tzinfo=UTC) - T0).seconds: r["raw_increase"] for r in S.counter_increase_table(samples(spark, rows)).collect()}
+    assert {t: got[t] for t in (10, 20, 35, 40, 50, 60)} == {10: 10, 20: math.inf, 35: math.inf, 40: 50, 50: 20, 60: 20}
+
+
 def _proxy_rows(pod, family, prefix, pairs):
     rows = []
     for s, (sum_v, count_v) in pairs:
