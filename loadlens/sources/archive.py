@@ -13,10 +13,11 @@ under its real name.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.functions.columns import to_integer_value
+from loadlens.sources.files import list_files, numbered_lines
 
 # Results file fields 1 to 21, in file order, with their types.
 RESULT_FIELDS = [
@@ -69,44 +70,43 @@ def _files(lines: DataFrame, path_regex: str) -> DataFrame:
                     F.regexp_extract("path", path_regex, 3).try_cast("int").alias("repetition")))
 
 
-def split_archive(lines: DataFrame, path_regex: str, width: int,
-                  fields: list[tuple[str, str]]) -> tuple[DataFrame, DataFrame]:
-    """Typed rows and quarantined lines of the files matching ``path_regex``."""
+def split_archive(lines: DataFrame, path_regex: str, width: int, fields: list[tuple[str, str]],
+                  keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """Typed rows, with the columns ``keep`` of their lines, and quarantined lines of the files matching ``path_regex``."""
     f = _files(lines, path_regex).filter(F.col("line_no") > 1)
     f = f.withColumn("_f", F.split(F.col("line"), ",", -1))
     fits = F.size("_f") == width
     typed = f.filter(fits).select(
-        "run_id", "sequence", "repetition", "line_no",
+        *keep, "run_id", "sequence", "repetition", "line_no",
         *[typed_field(F.col("_f")[i], t).alias(n) for i, (n, t) in enumerate(fields)])
     bad = f.filter(~fits).select("path", "line_no", "line", "run_id", "sequence", "repetition",
                                  F.size("_f").alias("n_fields"))
     return typed, bad
 
 
-def import_results(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def import_results(lines: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Archived results lines as a typed results table, plus quarantined lines."""
-    return split_archive(lines, RESULTS_PATH, RESULT_WIDTH, RESULT_FIELDS)
+    return split_archive(lines, RESULTS_PATH, RESULT_WIDTH, RESULT_FIELDS, keep)
 
 
-def import_live(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def import_live(lines: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Archived live-metrics lines as a typed live table, plus quarantined lines."""
-    return split_archive(lines, LIVE_PATH, LIVE_WIDTH, LIVE_FIELDS)
+    return split_archive(lines, LIVE_PATH, LIVE_WIDTH, LIVE_FIELDS, keep)
+
+
+def catalogue_columns(path: str) -> list[Column]:
+    """Run, its start time, sequence, kind and repetition, from the column that holds a file's path."""
+    part = [F.regexp_extract(path, CATALOGUE_PATH, i) for i in range(7)]
+    run_ts = F.try_to_timestamp(F.concat(part[2], part[3], F.lit("Z")), F.lit("yyyyMMddHHmmssX"))
+    return [part[1].alias("run_id"), run_ts.alias("run_ts"), part[4].alias("sequence"), part[5].alias("kind"),
+            part[6].try_cast("int").alias("repetition")]
 
 
 def run_catalogue(lines: DataFrame) -> DataFrame:
     """One row per archived file: run, run start, sequence, kind, repetition, line counts."""
-    rx = CATALOGUE_PATH
-    m = lines.filter(F.col("path").rlike(rx))
-    per_path = m.groupBy("path").agg(F.count("*").alias("n_lines"),
-                                     F.count_if(F.col("line_no") > 1).alias("n_data_lines"))
-    d, t = F.regexp_extract("path", rx, 2), F.regexp_extract("path", rx, 3)
-    run_ts = F.try_to_timestamp(F.concat(d, t, F.lit("Z")), F.lit("yyyyMMddHHmmssX"))
-    return per_path.select(
-        "path", F.regexp_extract("path", rx, 1).alias("run_id"), run_ts.alias("run_ts"),
-        F.regexp_extract("path", rx, 4).alias("sequence"),
-        F.regexp_extract("path", rx, 5).alias("kind"),
-        F.regexp_extract("path", rx, 6).try_cast("int").alias("repetition"),
-        "n_lines", "n_data_lines")
+    per_path = (lines.filter(F.col("path").rlike(CATALOGUE_PATH)).groupBy("path")
+                .agg(F.count("*").alias("n_lines"), F.count_if(F.col("line_no") > 1).alias("n_data_lines")))
+    return per_path.select("path", *catalogue_columns("path"), "n_lines", "n_data_lines")
 
 
 def lines_of_newest_run(lines: DataFrame) -> DataFrame:
@@ -122,20 +122,10 @@ def lines_of_newest_run(lines: DataFrame) -> DataFrame:
 
 
 def read_csv_tree(spark, root: str, kind: str) -> DataFrame:
-    """Read a tree of archived CSV files from a file system into archive lines.
+    """The lines of all archived files of one ``kind`` under ``root``, ``results`` or ``live_metrics``.
 
-    ``kind`` is ``results`` or ``live_metrics``. Each file contributes its
-    lines with their 1-based number, so the same parsers serve files on disk
-    and lines already loaded into a table. Zero-byte files contribute nothing.
+    Each line has its file's path and its number from 1, so the same parsers serve
+    files on disk and lines already loaded into a table.
     """
-    files = (spark.read.format("binaryFile")
-             .option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", f"{kind}_rep*.csv")
-             .load(root)
-             .select("path", F.col("content").cast("string").alias("_text")))
-    rows = files.select("path", F.posexplode(F.split(F.col("_text"), "\r?\n", -1))
-                        .alias("_i", "line"))
-    rows = rows.withColumn("_n", F.count("*").over(Window.partitionBy("path")))
-    # A trailing newline leaves an empty last element that is not a line.
-    rows = rows.filter(~((F.col("_i") == F.col("_n") - 1) & (F.col("line") == "")))
-    return rows.select("path", (F.col("_i") + 1).cast("int").alias("line_no"), "line")
+    files = list_files(spark, root, ".csv").filter(F.col("path").rlike(rf"(^|/){kind}_rep\d+\.csv$") & (F.col("n_bytes") > 0))
+    return numbered_lines(spark, root, [r.path for r in files.select("path").collect()])
