@@ -372,6 +372,9 @@ def shared_windows(samples: DataFrame, release: str = "infer-fleet",
     proxy = F.col("metric").isin(names) & proxy_filter(release, prefix)
     # The metric list alone is pushed into the scan (the label test cannot be).
     wanted = F.col("metric").isin(names + [gpu_metric]) & (proxy | (F.col("metric") == gpu_metric))
+    # Joins on the signals ask for run and time. Asked for here, they are asked for in every
+    # branch, which keeps the branches alike wherever a join is narrowed to one side.
+    wanted = wanted & F.col("run_id").isNotNull() & F.col("ts").isNotNull()
     kind = F.when(F.col("metric") == gpu_metric, F.lit("gauge")).otherwise(F.lit("counter"))
     return dedupe_series_samples(samples.filter(wanted), by_family=True, halo_s=range_s, tag=kind)
 
@@ -457,31 +460,46 @@ def scrape_gaps(samples: DataFrame, max_gap_s: float = 30.0) -> DataFrame:
                     F.col("prev_ts").alias("gap_start"), F.col("ts").alias("gap_end"), "gap_s"))
 
 
-def counter_health(samples: DataFrame) -> DataFrame:
+def counter_health(samples: DataFrame, max_gap_s: float = 30.0) -> DataFrame:
     """Samples, NaN samples, resets and scrape gaps per counter series and UTC hour.
 
     Resets and gaps are found along whole series and count in the hour of the
-    reset and of the gap's start. All findings are summed in one aggregation.
+    reset and of the gap's start. Samples are shuffled once, by series and hour; what happens
+    between hours follows from each hour's first and last samples.
     """
-    counters = samples.filter(F.col("metric").endswith("_sum") | F.col("metric").endswith("_count"))
-    scraped = (with_series_key(counters).groupBy("run_id", "metric", "series_key", "ts")
-               .agg(F.max(F.coalesce(F.isnan("value"), F.lit(False)).cast("int")).alias("nan")))
-    none = F.lit(0)
-
-    def found(rows: DataFrame, key, ts: str, n_samples=none, n_nan=none, n_resets=none, n_gaps=none,
-              gap_s=F.lit(0.0)) -> DataFrame:
-        hour = F.timestamp_micros(F.floor(micros(ts) / F.lit(3600 * MICROS)) * F.lit(3600 * MICROS))
-        return rows.select("run_id", "metric", key.alias("series_key"), hour.alias("hour"),
-                           n_samples.alias("n_samples"), n_nan.alias("n_nan"), n_resets.alias("n_resets"),
-                           n_gaps.alias("n_gaps"), gap_s.alias("gap_s"))
-
-    one = F.lit(1)
-    events = (found(scraped, F.col("series_key"), "ts", n_samples=one, n_nan=F.col("nan"))
-              .unionByName(found(counter_resets(counters), label_key("labels"), "ts", n_resets=one))
-              .unionByName(found(scrape_gaps(counters), label_key("labels"), "gap_start", n_gaps=one, gap_s=F.col("gap_s"))))
-    sums = ["n_samples", "n_nan", "n_resets", "n_gaps", "gap_s"]
-    return (events.groupBy("run_id", "metric", "series_key", "hour").agg(*(F.sum(c).alias(c) for c in sums))
-            .select("run_id", "metric", labels_from_key("series_key").alias("labels"), "hour", *sums))
+    hour = ["run_id", "metric", "series_key", "_chunk"]
+    counters = (with_series_key(samples.filter(F.col("metric").endswith("_sum") | F.col("metric").endswith("_count")))
+                .withColumn("_chunk", F.floor(micros("ts") / F.lit(_us(CHUNK_S))).cast("bigint"))
+                .select(*hour, "ts", "value").repartition(*hour))
+    is_nan = F.coalesce(F.isnan("value"), F.lit(False))
+    scraped = counters.groupBy(*hour, "ts").agg(F.max(is_nan.cast("int")).alias("nan"),
+                                                F.max(F.when(~is_nan, F.col("value"))).alias("value"))
+    inside = Window.partitionBy(*hour).orderBy("ts")
+    before = F.last("value", ignorenulls=True).over(inside.rowsBetween(Window.unboundedPreceding, -1))
+
+    def gap(since: Column, until: Column) -> Column:
+        seconds = (micros(until) - micros(since)) / F.lit(float(MICROS))
+        return F.when(seconds > F.lit(max_gap_s), seconds)
+
+    def is_reset(previous: Column, value: Column) -> Column:
+        return F.coalesce((value < previous).cast("int"), F.lit(0))
+
+    valued = F.when(F.col("value").isNotNull(), F.col("ts"))
+    hours = (scraped.withColumns({"_gap": gap(F.lag("ts").over(inside), F.col("ts")), "_reset": is_reset(before, F.col("value"))})
+             .groupBy(*hour)
+             .agg(F.count("*").alias("n_samples"), F.sum("nan").alias("n_nan"), F.sum("_reset").alias("_resets"),
+                  F.count("_gap").alias("_gaps"), F.coalesce(F.sum("_gap"), F.lit(0.0)).alias("_gap_s"),
+                  F.min("ts").alias("_from"), F.max("ts").alias("_to"),
+                  F.min_by("value", valued).alias("_first"), F.max_by("value", valued).alias("_last")))
+    series = Window.partitionBy("run_id", "metric", "series_key").orderBy("_chunk")
+    earlier = F.last("_last", ignorenulls=True).over(series.rowsBetween(Window.unboundedPreceding, -1))
+    return (hours.withColumns({"_next_gap": gap(F.col("_to"), F.lead("_from").over(series)),
+                               "_first_reset": is_reset(earlier, F.col("_first"))})
+            .select("run_id", "metric", labels_from_key("series_key").alias("labels"),
+                    F.timestamp_micros(F.col("_chunk") * F.lit(_us(CHUNK_S))).alias("hour"), "n_samples", "n_nan",
+                    (F.col("_resets") + F.col("_first_reset")).alias("n_resets"),
+                    (F.col("_gaps") + F.col("_next_gap").isNotNull().cast("int")).alias("n_gaps"),
+                    (F.col("_gap_s") + F.coalesce("_next_gap", F.lit(0.0))).alias("gap_s")))
 
 
 def approx_distinct_series(samples: DataFrame, lg_size: int = 14) -> DataFrame:

@@ -38,3 +38,11 @@ def test_scan_prunes_columns_and_pushes_metric_filter(spark, data_dir):
     pushed = text.split("PushedFilters: [")[1]
     assert "In(metric," in pushed
     assert "instance" not in text.split("ReadSchema:")[1].split("\n")[0]
+
+
+@pytest.mark.parametrize("name", ["live_metrics", "tradeoff", "slo_attainment", "slo_breaches", "latency_anomalies", "counter_health"])
+def test_samples_are_scanned_once(spark, data_dir, name):
+    df = getattr(Q, name)(spark, os.path.join(data_dir, "sf0.001"))
+    df.collect()
+    ran = _plan(df).split("== Initial Plan ==")[0]
+    assert sum("FileScan parquet" in line and "metric_samples" in line for line in ran.split("\n")) == 1
