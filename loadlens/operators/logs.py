@@ -111,3 +111,20 @@ def reported_requests(logs: DataFrame) -> DataFrame:
     """Requests that each pod's latest log says it sent; NULL if it does not say."""
     count = F.regexp_extract("log_text", r"Request count:\s+(\d+)", 1).try_cast("bigint")
     return latest_collection(logs.select(*POD, "log_id", "collected_at", count.alias("requests")), ["requests"])
+
+
+def log_patterns(logs: DataFrame) -> DataFrame:
+    """Lines of each pod's latest log by pattern and run: the lines with ``#`` for every number.
+
+    Lines are counted per pod before anything else, so that only patterns move.
+    """
+    latest = latest_collection(logs, ["log_text"])
+    pods = logs.select(*POD).distinct().groupBy("run_id").agg(F.count("*").alias("_pods"))
+    line = F.explode(F.transform(F.split("log_text", "\n"), lambda text: F.btrim(text, F.lit(" \t\r"))))
+    per_pod = (latest.select(*POD, line.alias("example")).filter("example <> ''")
+               .withColumn("pattern", F.regexp_replace("example", "[0-9]+", "#"))
+               .groupBy(*POD, "pattern").agg(F.count("*").alias("n"), F.min("example").alias("example")))
+    return (per_pod.groupBy("run_id", "pattern")
+            .agg(F.sum("n").alias("n_lines"), F.count("*").alias("n_pods"), F.min("example").alias("example"))
+            .join(pods, "run_id")
+            .select("run_id", "pattern", "n_lines", "n_pods", (F.col("n_pods") / F.col("_pods")).alias("pod_share"), "example"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.operators import analysis as N
+from loadlens.operators import fleet as V
 from loadlens.operators import logs as G
 from loadlens.operators import series as S
 from loadlens.operators import steps as T
@@ -432,6 +433,40 @@ def archived_steps(spark: SparkSession, root: str) -> DataFrame:
     return M.archived_steps(Workload(spark, root).archived_results)
 
 
+def log_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """Message patterns of the client logs and how many lines and pods of each run have them."""
+    return G.log_patterns(Tables(spark, root).client_logs)
+
+
+# ------------------------------------------------------------------ fleets
+
+
+def server_load(spark: SparkSession, root: str) -> DataFrame:
+    """Requests, queue and compute time of every server in every step."""
+    w = Workload(spark, root)
+    counters = w.samples.filter(F.col("metric").isin(V.REQUESTS, V.QUEUE_US, V.COMPUTE_US) & (F.abs("value") < F.lit(float("inf"))))
+    return V.server_load(w.ended, S.counter_growth(counters))
+
+
+def load_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Latency, throughput and steady utilization of every fleet at every client load."""
+    w = Workload(spark, root)
+    return V.load_curve(w.steps, N.screen_steps(w.completion, w.figures, w.release_times, w.ticks, w.signals),
+                        N.warmup_duration(w.ended, w.release_times, w.ticks, w.total_latency),
+                        N.step_profile(w.figures, N.throughput_scaling(w.figures), w.step_stats), w.measures)
+
+
+def provisioning_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Too few or too many servers under the autoscaler, for a target of 50 ms."""
+    return V.provisioning_accuracy(Workload(spark, root).pod_ticks, latency_model(spark, root))
+
+
+def verify_live_figures(spark: SparkSession, root: str) -> DataFrame:
+    """Recorded live figures against those recomputed from raw samples."""
+    w = Workload(spark, root)
+    return V.compare_recorded(R.live_from_responses(w.tables.metric_responses), w.signals)
+
+
 # ------------------------------------------------------------------ models
 
 
