@@ -1,13 +1,13 @@
 """URL verdicts from a list of sites and paths.
 
 A listed entry is a host and the start of a path, and holds for the host's
-subdomains too. Each URL therefore asks for a few keys: the last labels of its
-host joined to the start of its path, at the lengths that occur in the list. A
-blocked Bloom filter, which keeps each entry's bits in one 64-bit word, answers
-most of these with no. The rest may be false hits, so an exact join with the
-list decides.
+subdomains too. Each URL therefore asks first for its host and the domains above
+it. Where one is listed, it asks for that host's entries: the start of its path, at the
+lengths that the list has for this host. Blocked Bloom filters, which keep each
+entry's bits in one 64-bit word, answer most questions with no. The rest may be
+false hits, so exact joins with the list decide.
 
-The filter grows with the list up to ``MOST_WORDS`` words (64 MB), which bounds
+A filter grows with the list up to ``MOST_WORDS`` words (64 MB), which bounds
 what each task holds. A larger list only lets more false hits through to the
 join. Null URLs and those without ``://`` have an empty host and path. Repeated
 rows are judged each; an empty table gives no rows, and an empty list allows
@@ -81,18 +81,19 @@ def judge_urls(pages: DataFrame, listed: DataFrame, otherwise: str = "allow") ->
     null ``rule`` and the verdict ``otherwise``.
     """
     listed = listed.withColumn("key", F.concat("host", "path"))
-    shapes = listed.select(F.size(F.split("host", r"\.")).alias("labels"), F.length("path").alias("length")).distinct()
-    shapes = [tuple(s) for s in shapes.collect()]
-    if not shapes:
-        shapes = [(1, 1)]
+    sites = (listed.groupBy(F.col("host").alias("site"))
+             .agg(F.collect_set(F.length("path")).alias("lengths")).withColumn("key", F.col("site")))
+    # Host names have few labels, so these are few numbers, however long the list is.
+    sizes = [r.n for r in listed.select(F.size(F.split("host", r"\.")).alias("n")).distinct().collect()]
     host, path = host_and_path(F.col("url"))
     rows = stored(pages.select("page_id", host.alias("host"), path.alias("path"),
                                F.monotonically_increasing_id().alias("row")))
     labels = F.split("host", r"\.")
-    keys = F.array(*(F.when((F.size(labels) >= n) & (F.length("path") >= length),
-                            F.concat(F.array_join(F.slice(labels, -n, n), "."), F.substring("path", 1, length)))
-                     for n, length in shapes))
-    possible = (rows.select("row", F.explode(F.array_compact(keys)).alias("key"))
+    above = F.array(*(F.when(F.size(labels) >= n, F.array_join(F.slice(labels, -n, n), ".")) for n in sizes or [1]))
+    known = (rows.select("row", "path", F.explode(F.array_compact(above)).alias("site"))
+             .where(may_contain(F.col("site"), bloom_filter(sites))).join(sites.select("site", "lengths"), "site"))
+    possible = (known.select("row", "site", "path", F.explode(F.filter("lengths", lambda n: n <= F.length("path"))).alias("length"))
+                .select("row", F.concat("site", F.substring("path", F.lit(1), F.col("length"))).alias("key"))
                 .where(may_contain(F.col("key"), bloom_filter(listed))))
     hits = (possible.join(listed.select("key", "verdict").distinct(), "key")
             .groupBy("row").agg(F.max_by(F.struct("key", "verdict"), F.struct(F.length("key"), "key")).alias("hit")))

@@ -1,3 +1,5 @@
+import random
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -34,6 +36,29 @@ def test_verdicts(spark):
     assert judge_urls(pages.limit(0), listed).count() == 0
 
 
+def test_a_long_list_equals_trying_every_entry(spark):
+    """10,000 entries of many lengths, some for one host and some inside others."""
+    rng = random.Random(8)
+    names = ["a", "b", "shop", "example", "co", "net", "org"]
+
+    def made_up(labels, steps):
+        return ".".join(rng.choices(names, k=labels)), "/" + "/".join("x" * rng.randrange(9) + str(rng.randrange(3)) for _ in range(steps))
+
+    listed = {made_up(rng.randrange(1, 5), rng.randrange(30)): rng.choice(["allow", "block"]) for _ in range(12_000)}
+    listed = [(*entry, verdict) for entry, verdict in listed.items()][:10_000]
+    pages = [(i, "http://{}{}".format(*made_up(rng.randrange(1, 7), rng.randrange(4)))) for i in range(150)]
+    pages += [(1000 + i, f"https://www.{host}{path}more?q") for i, (host, path, _) in enumerate(rng.sample(listed, 50))]
+    found = judge_urls(spark.createDataFrame(pages, "page_id long, url string"),
+                       spark.createDataFrame(listed, "host string, path string, verdict string"))
+    urls, hits = dict(pages), 0
+    for r in found.collect():
+        host, slash, path = urls[r.page_id].split("://")[1].split("?")[0].partition("/")
+        fits = [(len(h + p), h + p, v) for h, p, v in listed if f".{host}".endswith(f".{h}") and (slash + path).startswith(p)]
+        assert (r.rule, r.verdict) == (max(fits)[1:] if fits else (None, "allow"))
+        hits += bool(fits)
+    assert hits >= 50
+
+
 def test_filter_passes_all_listed_keys_and_few_others(spark):
     keys = spark.range(2000).select(F.concat(F.lit("host"), "id").alias("key"))
     bits = bloom_filter(keys)
