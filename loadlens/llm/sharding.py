@@ -59,8 +59,10 @@ def write_shards(docs: DataFrame, placed: DataFrame, path: str) -> None:
     """Write the documents as Parquet under ``path``, one folder per shard.
 
     ``placed`` comes from ``shard_by_bytes`` over the same documents, whose ids
-    must be unique. Files hold consecutive slots in order.
+    must be unique; one may be null. Files hold consecutive slots in order. The
+    columns ``shard`` and ``slot`` replace any of the documents with these names.
     """
-    (docs.join(placed.select("doc_id", "shard", "slot"), "doc_id")
+    places = placed.select(F.col("doc_id").alias("_id"), "shard", "slot")
+    (docs.drop("shard", "slot").join(places, F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id")
      .repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
      .write.partitionBy("shard").parquet(path))

@@ -1,4 +1,5 @@
 import hashlib
+import math
 import random
 
 import pytest
@@ -12,6 +13,27 @@ def prose(seed, words=300):
     return " ".join(random.Random(seed).choices(WORDS[seed % 3::3], k=words))
 
 
+def plain_digest(text):
+    """Length step and quartiles per bucket, by a loop over every three bytes."""
+    raw, counts = text.encode(), [0] * 128
+    for a, b, c in zip(raw, raw[1:], raw[2:]):
+        mixed = (a * 0x9E3779B1 + b * 0x85EBCA77 + c * 0xC2B2AE3D) % 2**32
+        counts[(mixed ^ mixed >> 15) * 0x27D4EB2F % 2**32 >> 25] += 1
+    edges = [sorted(counts)[i] for i in (31, 63, 95)]
+    step = min(255, int(math.log(len(raw)) / math.log(1.2)) + 1) if raw else 0
+    return step, [sum(n > edge for edge in edges) for n in counts]
+
+
+@pytest.mark.parametrize("text", ["", "a", "abc", "é" * 500, prose(4), prose(5, 9000)])
+def test_digest_and_likeness_equal_counting_one_by_one(text, monkeypatch):
+    monkeypatch.setattr("loadlens.llm.digests.BYTES_AT_ONCE", 1000)
+    step, quartiles = plain_digest(text)
+    assert digest(text) == f"{step:02x}" + "".join(f"{int(''.join(f'{q:02b}' for q in quartiles), 2):064x}")
+    other_step, others = plain_digest(prose(7))
+    apart = abs(step - other_step) + sum(abs(a - b) for a, b in zip(quartiles, others))
+    assert likeness(digest(text), digest(prose(7))) == pytest.approx(max(0, 1 - apart / 160))
+
+
 def test_edited_texts_in_a_ring_by_descending_id(make_docs):
     texts = {i: prose(i, 5 * i) for i in range(40)} | {40: None, 41: "", 42: "é", 43: prose(1, 4000)}
     order = sorted(texts, reverse=True)

@@ -1,8 +1,13 @@
 """Toxic texts here are harmless invented words: "grobnak" and "vilz" stand for insults."""
 
+import math
 import random
+import re
+from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from loadlens.llm import toxicity
 
@@ -20,6 +25,41 @@ def made_up(count, seed):
     return rows
 
 
+def plain_features(text):
+    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    h, mix = [xxh64_intdigest(w.encode()) for w in words], (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
+    pairs = [a * mix[0] % 2**64 ^ b for a, b in zip(h, h[1:])] + [a * mix[1] % 2**64 ^ b for a, b in zip(h, h[2:])]
+    return sorted({x * mix[2] % 2**64 >> 44 for x in h + pairs})
+
+
+@pytest.mark.parametrize("text", [None, "", "one", "Two words", "É, é! A-b c_d 9 a b c d a b"])
+def test_features_equal_hashing_one_by_one(text):
+    assert toxicity.features(text).tolist() == plain_features(text)
+
+
+def test_fit_equals_a_loop_over_coordinates():
+    """FTRL-proximal as published, one coordinate at a time."""
+    rows, alpha, beta, l1 = made_up(60, 3), 2.0, 1.0, 4.0
+    z, n, bias, bias_n = defaultdict(float), defaultdict(float), 0.0, 0.0
+
+    def weight(i):
+        return 0.0 if abs(z[i]) <= l1 else -(z[i] - math.copysign(l1, z[i])) * alpha / (beta + math.sqrt(n[i]))
+
+    for _ in range(3):
+        for _, text, toxic in rows:
+            w = {i: weight(i) for i in plain_features(text)}
+            error = 1 / (1 + math.exp(-sum(w.values()) - bias)) - toxic
+            for i in w:
+                z[i] += error - (math.sqrt(n[i] + error**2) - math.sqrt(n[i])) / alpha * w[i]
+                n[i] += error**2
+            bias_n += error**2
+            bias -= alpha / (beta + math.sqrt(bias_n)) * error
+    model = toxicity.fit_ftrl([toxicity.features(t) for _, t, _ in rows], [toxic for _, _, toxic in rows])
+    kept = {i: weight(i) for i in sorted(z) if weight(i)}
+    assert model.coordinates.tolist() == list(kept) and model.bias == pytest.approx(bias)
+    assert model.weights.tolist() == pytest.approx(list(kept.values()))
+
+
 def test_held_out_texts_are_told_apart(make_docs, spark):
     rows = made_up(700, 1)
     docs = make_docs([(i, text) for i, text, _ in rows] + [(900, None), (901, ""), (902, "calm " * 30000 + "vilz")])
