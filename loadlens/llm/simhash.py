@@ -14,6 +14,11 @@ so two fingerprints that should meet share the anchor nearest to either.
 Fingerprints are compared only with others at the same anchor, over all 64
 bits, and each anchor hands on links that join its groups, not all pairs.
 
+An anchor with more than ``CROWDED`` fingerprints is covered a second time: the
+43 bits outside its block form five parts, of which four differing bits leave
+one unchanged, so fingerprints meet again where they agree in a part. Whatever
+is still crowded is cut into chunks, and every two chunks meet in a group.
+
 Equal fingerprints are compared once, whatever the number of their documents.
 """
 
@@ -34,6 +39,7 @@ DISTANCE = 4
 SEED = 42
 BLOCKS = 3
 BLOCK_BITS = 21
+CROWDED = 1 << 13
 HASHES_AT_ONCE = 1 << 16
 
 
@@ -120,16 +126,54 @@ def _at_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                 "fingerprint": prints[row]})
 
 
+def _crowded(placed: DataFrame) -> DataFrame:
+    return stored(placed.groupBy("anchor").agg(F.count("*").alias("size")).where(F.col("size") > CROWDED))
+
+
+def _parts(block: int) -> list[int]:
+    """Masks, as signed longs, of five parts of the bits outside a block."""
+    outside = [b for b in range(64) if b >= BLOCKS * BLOCK_BITS or b // BLOCK_BITS != block]
+    masks = [sum(1 << b for b in outside[part::DISTANCE + 1]) for part in range(DISTANCE + 1)]
+    return [m - (1 << 64) if m >> 63 else m for m in masks]
+
+
+def split_crowded(placed: DataFrame) -> DataFrame:
+    """``placed`` with crowded anchors replaced by groups of at most about twice ``CROWDED`` fingerprints.
+
+    All fingerprints within ``DISTANCE`` bits that share an anchor share a group
+    as well. Groups are told apart by hashes; two that collide cost some
+    comparisons more and lose nothing. The broadcast tables hold a row per
+    crowded anchor at most, of which there are 3 * 2^17.
+    """
+    crowded = _crowded(placed)
+    masks = F.array(*[F.array(*map(F.lit, _parts(block))) for block in range(BLOCKS)])
+    mask = F.posexplode(masks[F.shiftright("anchor", BLOCK_BITS).cast("int")]).alias("part", "mask")
+    again = (placed.join(F.broadcast(crowded), "anchor", "left_semi").select("*", mask)
+             .select(F.xxhash64("anchor", "part", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("anchor"),
+                     "fingerprint"))
+    still = _crowded(again)
+    chunks = F.ceil(F.col("size") / CROWDED)
+    own = F.pmod(F.xxhash64("fingerprint"), chunks)
+    pairs = (again.join(still, "anchor")
+             .select("*", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), chunks - 1)).alias("other"))
+             .select(F.xxhash64("anchor", F.least("own", "other"), F.greatest("own", "other")).alias("anchor"),
+                     "fingerprint"))
+    return (placed.join(F.broadcast(crowded), "anchor", "left_anti")
+            .unionByName(again.join(still, "anchor", "left_anti")).unionByName(pairs))
+
+
 def link_groups(anchor: np.ndarray, prints: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
     """Links (a, b) that join all fingerprints within ``distance`` at the same anchor.
 
     Rows of an anchor stand together. Every row meets the one ``step`` places
     on, for growing steps, as long as both are at one anchor. Rows that earlier
-    links have joined already need no further link.
+    links have joined already need no further link, and an anchor whose rows are
+    all joined is done.
     """
     bounds = np.flatnonzero(np.diff(anchor)) + 1
     sizes = np.diff(np.concatenate([[0], bounds, [len(anchor)]]))
     end = np.repeat(np.cumsum(sizes), sizes)
+    start = end - np.repeat(sizes, sizes)
     joined = np.arange(len(anchor))
     at, step, found = np.arange(len(anchor)), 1, []
     while len(at := at[at + step < end[at]]):
@@ -144,6 +188,8 @@ def link_groups(anchor: np.ndarray, prints: np.ndarray, distance: int) -> tuple[
             while (up := parent[parent] != parent).any():
                 parent[up] = parent[parent[up]]
             joined = parent[joined]
+            apart = np.add.reduceat(joined != start, np.concatenate([[0], bounds]))
+            at = at[np.repeat(apart, sizes)[at] > 0]
         step += 1
     if not found:
         return prints[:0], prints[:0]
@@ -180,8 +226,8 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int =
         raise ValueError(f"three blocks find differences of at most {DISTANCE} bits")
     prints = stored(fingerprints(docs, words))
     first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    links = (first.select("fingerprint").mapInPandas(_at_anchors, "anchor long, fingerprint long")
-             .repartition("anchor").sortWithinPartitions("anchor")
+    placed = stored(first.select("fingerprint")).mapInPandas(_at_anchors, "anchor long, fingerprint long")
+    links = (split_crowded(placed).repartition("anchor").sortWithinPartitions("anchor", "fingerprint")
              .mapInPandas(_links(distance), "a long, b long"))
     roots = connected_components(links)
     member = (first.join(roots, first.fingerprint == roots.node, "left")

@@ -44,8 +44,10 @@ def test_anchors_are_all_within_two_bits():
         assert sorted(found) == sorted(every[np.bitwise_count(every ^ value) <= 2].tolist())
 
 
-def test_groups_equal_comparing_all_pairs(spark, monkeypatch):
+@pytest.mark.parametrize("crowded", [simhash.CROWDED, 2])
+def test_groups_equal_comparing_all_pairs(spark, monkeypatch, crowded):
     """Fingerprints stand for texts here, so that chains and bit distances can be chosen."""
+    monkeypatch.setattr(simhash, "CROWDED", crowded)
     rng = random.Random(11)
     prints = [0, 0b1111, 0b11111]
     for _ in range(40):
@@ -63,6 +65,23 @@ def test_groups_equal_comparing_all_pairs(spark, monkeypatch):
     assert [found[i] for i in range(len(prints))] == components(prints)
 
 
+def test_crowded_anchors_are_split_without_losing_pairs(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "CROWDED", 30)
+    rng = random.Random(3)
+    near = [sum(1 << bit for bit in rng.sample(range(64), 3)) for _ in range(60)]
+    far = [rng.getrandbits(42) << 21 for _ in range(240)]
+    prints = sorted({p - (1 << 64) if p >> 63 else p for p in near + far})
+    rows = [(anchor, p) for p in prints for anchor in (0, 1 << 21)]
+    groups = {}
+    for r in simhash.split_crowded(spark.createDataFrame(rows, "anchor long, fingerprint long")).collect():
+        groups.setdefault(r.anchor, set()).add(r.fingerprint)
+    assert max(map(len, groups.values())) <= 90
+    for i, a in enumerate(prints):
+        for b in prints[:i]:
+            if ((a ^ b) & (1 << 64) - 1).bit_count() <= 4:
+                assert any(a in g and b in g for g in groups.values())
+
+
 def test_documents(make_docs):
     body = " ".join(f"w{i}" for i in range(300))
     docs = make_docs([(4, body), (2, body + " end"), (9, body), (5, "other text here now"), (None, ""), (7, None), (5, "other text here now")])
