@@ -19,10 +19,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 BITS = 20
 TRAINING_ROWS = 20_000
+#: Four bytes each in the task that fits the model.
+TRAINING_FEATURES = 50_000_000
 PASSES = 3
 MOST_WORDS = 300_000
 
@@ -86,11 +88,14 @@ def fit_ftrl(rows: list[np.ndarray], labels: np.ndarray, passes: int = PASSES, a
     return ToxicityModel(kept, w[kept], float(bias))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS,
+                 training_features: int = TRAINING_FEATURES) -> ToxicityModel:
     """Fit on ``labels`` (``doc_id``, ``toxic`` 0 or 1) and the texts of ``docs``.
 
     At most ``training_rows`` labelled documents are used, those first in the
-    order of their hashed ids, so one task can hold their features.
+    order of their hashed ids, and of these only as many as have
+    ``training_features`` features together. One task can hold them, however
+    long the texts are.
     """
     known = (labels.where("doc_id is not null and toxic is not null")
              .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -106,11 +111,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINI
         return pd.DataFrame({"coordinates": [model.coordinates], "weights": [model.weights],
                              "bias": [model.bias]})
 
+    so_far = F.sum(F.size("at")).over(Window.orderBy("_order", "doc_id").rowsBetween(Window.unboundedPreceding, 0))
     # ``known`` has at most ``training_rows`` rows of three numbers.
     model = (docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
              .select("_order", "doc_id", "toxic", "text")
              .mapInPandas(extract, "_order long, doc_id long, toxic int, at array<int>")
              .groupBy("_order", "doc_id", "toxic").agg(F.min("at").alias("at"))
+             .withColumn("so_far", so_far).where(F.col("so_far") <= training_features).drop("so_far")
              .groupBy().applyInPandas(fit, "coordinates array<long>, weights array<double>, bias double")
              .first())
     if model is None:

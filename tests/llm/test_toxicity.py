@@ -80,6 +80,21 @@ def test_repeated_documents_do_not_change_the_model(make_docs, spark):
     assert once.bias == often.bias and (once.weights == often.weights).all()
 
 
+def test_long_training_texts_leave_room_for_fewer(make_docs, spark):
+    rows = made_up(200, 4)
+    texts = {i: " ".join(f"{text} {n}" for n in range(40)) if i % 20 == 0 else text for i, text, _ in rows}
+    labels = spark.createDataFrame([(i, t) for i, _, t in rows], "doc_id long, toxic int")
+    bound, total, fitting = 12_000, 0, 0
+    for r in labels.orderBy(F.xxhash64("doc_id")).collect():
+        total += len(plain_features(texts[r.doc_id]))
+        fitting += total <= bound
+    assert 20 < fitting < 180
+    docs = make_docs(list(texts.items()))
+    bounded = toxicity.fit_toxicity(docs, labels, training_features=bound)
+    fewer = toxicity.fit_toxicity(docs, labels, training_rows=fitting)
+    assert bounded.bias == fewer.bias and (bounded.weights == fewer.weights).all()
+
+
 def test_without_labels_every_score_is_zero(make_docs, spark):
     docs = make_docs([(1, "vilz"), (2, None)])
     model = toxicity.fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
