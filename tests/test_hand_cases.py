@@ -294,3 +294,11 @@ def test_chunk_edges_do_not_change_series_results(spark, data_dir):
     ra = S.counter_resets(s, chunk_s=40.0).select("run_id", "metric", "ts", "prev_ts", "prev_value")
     rb = S.counter_resets(s).select("run_id", "metric", "ts", "prev_ts", "prev_value")
     assert ra.count() == rb.count() and ra.subtract(rb).count() == 0
+
+
+def test_samples_are_dealt_out_by_rows(spark, monkeypatch):
+    """Few bytes hold many samples, so small partitions must not be merged by their bytes."""
+    monkeypatch.setattr(S, "SAMPLES_PER_TASK", 50)
+    rows = [("r", "nv_gpu_utilization", "i", {"pod": str(i % 100)}, at(i), float(i)) for i in range(1000)]
+    found = S.shared_windows(samples(spark, rows)).groupBy(F.spark_partition_id()).count().collect()
+    assert len(found) > 10 and max(r["count"] for r in found) < 300
