@@ -5,6 +5,7 @@ import tempfile
 
 from loadlens.sources.files import numbered_lines
 from loadlens.sources.folder import ResultsFolder, discover_runs
+from loadlens.sources.files import list_files
 from loadlens.streaming.jobs import LogFolderResults
 
 HEADER = "timestamp,running_clients,running_servers,envoy_overhead,gpu_util,total_latency\n"
@@ -81,3 +82,11 @@ def test_results_follow_log_files(spark):
     assert land(a_200="Batch size: 2", b_200="Batch size: 2", c_100="") == {"a": (2, 3), "b": (2, 3), "c": (None, 3)}
     assert land(a_100="Batch size: 1", c_300="Batch size: 3") == {"a": (2, 3), "b": (2, 3), "c": (3, 3)}
     assert land(b_300="") == {"a": (2, 3), "b": (None, 3), "c": (3, 3)}
+
+
+def test_empty_files_are_listed_alone(spark):
+    base = tempfile.mkdtemp(prefix="listing-")
+    for path, text in {"a/one.log": "", "a/b/two.log": "text", "a/b/three.log": "", "four.txt": ""}.items():
+        put(base, path, text)
+    assert {r.path for r in list_files(spark, base, ".log").collect()} == {"a/one.log", "a/b/two.log", "a/b/three.log"}
+    assert {r.path for r in list_files(spark, base, ".log", empty=True).collect()} == {"a/one.log", "a/b/three.log"}
