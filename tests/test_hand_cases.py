@@ -10,6 +10,7 @@ from loadlens.operators import logs as G
 from loadlens.operators import series as S
 from loadlens.operators import steps as T
 from loadlens.operators import summary as M
+from loadlens.plans.workload import Workload
 from loadlens.sources import archive as A
 from loadlens.sources import responses as R
 
@@ -302,3 +303,17 @@ def test_samples_are_dealt_out_by_rows(spark, monkeypatch):
     rows = [("r", "nv_gpu_utilization", "i", {"pod": str(i % 100)}, at(i), float(i)) for i in range(1000)]
     found = S.shared_windows(samples(spark, rows)).groupBy(F.spark_partition_id()).count().collect()
     assert len(found) > 10 and max(r["count"] for r in found) < 300
+
+
+def test_signals_are_dealt_out_by_rows(spark, monkeypatch):
+    """Per-pod times and GPU groups take few bytes a row too, so they keep the samples' number of tasks."""
+    monkeypatch.setattr(S, "SAMPLES_PER_TASK", 50)
+    rows = [("r", S.GPU_METRIC, "i", {"gpu": "0"}, at(5 * i), 0.5) for i in range(400)]
+    rows += _proxy_rows("a", S.DOWNSTREAM, "ingress_grpc", [(5 * i, (2.0 * i, 1.0 * i)) for i in range(400)])
+    w = Workload(spark, "unused")
+    w.samples = samples(spark, rows)
+    for signal in (w.pod_times, w.gpu_groups, w.signals):
+        found = signal.groupBy(F.spark_partition_id()).count().collect()
+        assert len(found) > 10 and max(r["count"] for r in found) < 100
+    whole = w.signals.filter(F.col("t").between(at(30), at(1995))).collect()
+    assert len(whole) == 394 and all(math.isclose(r["total_latency"], 2.0) for r in whole)
